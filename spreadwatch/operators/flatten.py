@@ -77,7 +77,10 @@ def map_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     reason (NULL when the row maps to a valid price row).
 
     Output: id, source, symbol, exchange, event_ts, open_price, high_price,
-    low_price, close_price, volume, fetched_at, reason.
+    low_price, close_price, volume, fetched_at, reason, close_valid.
+    ``close_valid`` is looser than a NULL reason: the row is an object with
+    a usable symbol, close and (for candles) time, whatever its other
+    fields hold.
     """
     rows = raw.filter(F.col("source") == F.lit(feed.source)).select("id", "source", "fetched_at", "payload")
     rows = P.with_members(
@@ -92,12 +95,23 @@ def map_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     else:
         event_ts = from_epoch_seconds(P.integer_value(feed.time))
     reason = _reason(feed)
+    core = (
+        F.col("_m_is_object")
+        & F.col("_v").isNotNull()
+        & P.string_value(feed.symbol).isNotNull()
+        & (F.length(P.string_value(feed.symbol)) <= F.lit(P.MAX_SYMBOL_LENGTH))
+        & P.number_value(feed.close).isNotNull()
+    )
+    if feed.time is not None:
+        t = P.integer_value(feed.time)
+        core = core & t.between(_MIN_EPOCH_S, _MAX_EPOCH_S)
+        event_ts = F.when(t.between(_MIN_EPOCH_S, _MAX_EPOCH_S), event_ts)
     return rows.select(
         "id",
         "source",
         P.string_value(feed.symbol).alias("symbol"),
         F.lit(feed.source).alias("exchange"),
-        F.when(reason.isNull(), event_ts).alias("event_ts"),
+        event_ts.alias("event_ts"),
         P.number_value(feed.open).alias("open_price"),
         P.number_value(feed.high).alias("high_price"),
         P.number_value(feed.low).alias("low_price"),
@@ -105,6 +119,7 @@ def map_feed(raw: DataFrame, feed: Feed) -> DataFrame:
         P.number_value(feed.volume).alias("volume"),
         "fetched_at",
         reason.alias("reason"),
+        F.coalesce(core, F.lit(False)).alias("close_valid"),
     )
 
 
@@ -125,6 +140,12 @@ def price_rows(mapped: DataFrame) -> DataFrame:
     )
 
 
+def close_observations(mapped: DataFrame) -> DataFrame:
+    """Rows with a usable symbol, event time and close, other fields aside:
+    id, symbol, exchange, event_ts, close_price, fetched_at."""
+    return mapped.filter(F.col("close_valid")).select("id", "symbol", "exchange", "event_ts", "close_price", "fetched_at")
+
+
 def rejected_rows(mapped: DataFrame) -> DataFrame:
     return mapped.filter(F.col("reason").isNotNull()).select("id", "source", "reason")
 

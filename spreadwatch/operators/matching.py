@@ -75,7 +75,7 @@ def priced_pairs(pairs: DataFrame) -> DataFrame:
     """Pairs with both prices positive and a storable spread, with spread_abs
     and spread_pct added."""
     a, b = F.col("price_a"), F.col("price_b")
-    return pairs.filter(priceable(a, b)).withColumn("spread_abs", spread_abs(a, b)).withColumn(
+    return pairs.filter(priceable(a, b)).withColumn("spread_abs", spread_abs(a, b).cast("decimal(28,12)")).withColumn(
         "spread_pct", spread_pct(a, b)
     )
 
