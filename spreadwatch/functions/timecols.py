@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a zone-less timestamp."""
+    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 SECONDS_PER_UNIT = {"minute": 60, "hour": 3600, "day": 86400}
 
@@ -22,17 +24,17 @@ def epoch_seconds(ts: Column) -> Column:
     Two times are compared by subtracting these: from 00:00:59.9 to 00:02:00 is
     61 boundaries apart, not the 60.1 seconds that elapsed.
     """
-    micros = F.timestamp_diff("MICROSECOND", EPOCH, ts)
+    micros = F.timestamp_diff("MICROSECOND", epoch(), ts)
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 
 def epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", EPOCH, ts)
+    return F.timestamp_diff("MICROSECOND", epoch(), ts)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The UTC wall-clock time ``seconds`` after 1970-01-01 00:00:00."""
-    return F.timestamp_add("SECOND", seconds, EPOCH)
+    return F.timestamp_add("SECOND", seconds, epoch())
 
 
 def truncate(ts: Column, unit: str) -> Column:

@@ -31,7 +31,7 @@ def with_base_symbol(prices: DataFrame) -> DataFrame:
     return prices.withColumn("base_symbol", base_symbol(F.col("exchange"), F.col("symbol")))
 
 
-def _side(prices: DataFrame, exchange: str, suffix: str) -> DataFrame:
+def _side(prices: DataFrame, exchange: str, suffix: str, extra: list[str]) -> DataFrame:
     side = prices.filter(F.col("exchange") == F.lit(exchange))
     side = side.select(
         base_symbol(F.col("exchange"), F.col("symbol")).alias("base_symbol"),
@@ -39,6 +39,7 @@ def _side(prices: DataFrame, exchange: str, suffix: str) -> DataFrame:
         F.col("event_ts").alias(f"event_ts_{suffix}"),
         F.col("close_price").alias(f"price_{suffix}"),
         epoch_seconds(F.col("event_ts")).alias(f"sec_{suffix}"),
+        *[F.col(c).alias(f"{c}_{suffix}") for c in extra],
     )
     return side.filter(F.col("base_symbol").isNotNull())
 
@@ -49,14 +50,23 @@ def match_quotes(prices: DataFrame, tolerance_s: int = DEFAULT_TOLERANCE_S) -> D
     Output: base_symbol, symbol_a, symbol_b, event_ts_a, event_ts_b, price_a,
     price_b, ts_diff_seconds (int). Repeated price rows give repeated pairs.
     """
+    return match_sides(prices, prices, tolerance_s)
+
+
+def match_sides(
+    tickers: DataFrame, candles: DataFrame, tolerance_s: int = DEFAULT_TOLERANCE_S, extra: list[str] | None = None
+) -> DataFrame:
+    """``match_quotes`` with the two sides given separately; columns named in
+    ``extra`` travel along as ``<name>_a`` and ``<name>_b``."""
+    extra = extra or []
     t = int(tolerance_s)
     w = max(t, 1)
-    a = _side(prices, TICKER_EXCHANGE, "a")
+    a = _side(tickers, TICKER_EXCHANGE, "a", extra)
     a = a.withColumn(
         "bucket",
         F.explode(F.sequence(F.floor((F.col("sec_a") - t) / w), F.floor((F.col("sec_a") + t) / w))),
     )
-    b = _side(prices, CANDLE_EXCHANGE, "b").withColumn("bucket", F.floor(F.col("sec_b") / w))
+    b = _side(candles, CANDLE_EXCHANGE, "b", extra).withColumn("bucket", F.floor(F.col("sec_b") / w))
     pairs = a.join(b, on=["base_symbol", "bucket"], how="inner")
     gap = F.abs(F.col("sec_a") - F.col("sec_b"))
     return pairs.filter(gap <= F.lit(t)).select(
@@ -68,6 +78,7 @@ def match_quotes(prices: DataFrame, tolerance_s: int = DEFAULT_TOLERANCE_S) -> D
         "price_a",
         "price_b",
         gap.cast("int").alias("ts_diff_seconds"),
+        *[f"{c}_{s}" for c in extra for s in ("a", "b")],
     )
 
 

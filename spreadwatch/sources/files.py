@@ -3,7 +3,8 @@
 Spark writers name their own part files; the landing layout needs exact
 names. ``write_text_file_per_group`` writes each group's lines as one part
 file in a staging folder it creates under the target root, then renames
-every part into place and removes the staging folder.
+every part into place and removes the staging folder. A target that
+already exists (left by an earlier attempt of the same batch) is kept.
 """
 
 from __future__ import annotations
@@ -47,8 +48,13 @@ def write_text_file_per_group(
         parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
         name = relative_name(group)
         target = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file for {name}, found {len(parts)}")
+        if fs.exists(target):
+            # An earlier attempt of the same batch already placed this file.
+            continue
         fs.mkdirs(target.getParent())
-        if len(parts) != 1 or not fs.rename(parts[0], target):
+        if not fs.rename(parts[0], target):
             raise RuntimeError(f"could not place landing file {name}")
         written.append((name, int(records)))
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
