@@ -11,9 +11,18 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+def ntz(value: dt.datetime | str | None) -> Column:
+    """A zone-less timestamp literal. It is built from text, because a Python
+    ``datetime`` literal would pass through the session zone on its way."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def epoch() -> Column:
     """1970-01-01 00:00:00 as a zone-less timestamp."""
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return ntz("1970-01-01 00:00:00")
 
 SECONDS_PER_UNIT = {"minute": 60, "hour": 3600, "day": 86400}
 
@@ -57,9 +66,3 @@ def whole_seconds_between(later: Column, earlier: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds as a double with microsecond precision."""
     return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / F.lit(1e6)
-
-
-def as_ntz_literal(value: dt.datetime | str) -> Column:
-    if isinstance(value, str):
-        return F.lit(value).cast("timestamp_ntz")
-    return F.lit(value).cast("timestamp_ntz")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.symbols import CANDLE_EXCHANGE, TICKER_EXCHANGE
+from ..functions.timecols import ntz
 from .matching import DEFAULT_PCT, DEFAULT_TOLERANCE_S, spread_candidates
 
 OPPORTUNITY_KEY = ["base_symbol", "exchange_a", "exchange_b", "event_ts_a", "event_ts_b"]
@@ -40,7 +41,7 @@ def trailing(df: DataFrame, ts_col: str, as_of: dt.datetime, span: dt.timedelta)
 
     The bound is a literal, so it reaches the Parquet scan as a pushed filter.
     """
-    return df.filter(F.col(ts_col) >= F.lit(as_of - span).cast("timestamp_ntz"))
+    return df.filter(F.col(ts_col) >= ntz(as_of - span))
 
 
 def widest_per_key(candidates: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def detect_arbitrage(
     window = prices if lookback is None else trailing(prices, "event_ts", as_of, lookback)
     best = widest_per_key(spread_candidates(window, pct, tolerance_s))
     fresh = best.join(existing.select(*OPPORTUNITY_KEY), on=OPPORTUNITY_KEY, how="left_anti")
-    return fresh.withColumn("detected_at", F.lit(as_of).cast("timestamp_ntz")).select(*OPPORTUNITY_COLUMNS)
+    return fresh.withColumn("detected_at", ntz(as_of)).select(*OPPORTUNITY_COLUMNS)
 
 
 def with_opportunity_id(opps: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import payload as P
-from ..functions.timecols import day_of, seconds_between, truncate, whole_seconds_between
+from ..functions.timecols import day_of, epoch, seconds_between, truncate, whole_seconds_between
 from ..operators.sequences import previous_values
 from ..session import pin_utc
 from ..sources.tables import read_table
@@ -107,7 +107,7 @@ def _final_state_order(runs_df: DataFrame) -> Column:
     return F.struct(
         F.col("state").isin(*PENDING_STATES),
         completed.isNull(),
-        -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), completed),
+        -F.timestamp_diff("MICROSECOND", epoch(), completed),
         F.col("state"),
         F.col("return_value").isNull(),
         F.col("return_value"),

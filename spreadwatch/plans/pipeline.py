@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timecols import ntz
 from ..operators import detection, flatten, matching
 from ..session import pin_utc
 from ..sources.tables import latest, read_table
@@ -51,7 +52,7 @@ def new_price_rows(raw: DataFrame, existing: DataFrame, as_of: dt.datetime) -> D
     already stored dropped, stamped with the run time."""
     candidates = flatten.first_writes(flatten.unify_prices(raw))
     fresh = flatten.not_yet_stored(candidates, existing)
-    return fresh.select(*CANDIDATE_COLUMNS, F.lit(as_of).cast("timestamp_ntz").alias("inserted_at"))
+    return fresh.select(*CANDIDATE_COLUMNS, ntz(as_of).alias("inserted_at"))
 
 
 def flatten_market_ticks(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

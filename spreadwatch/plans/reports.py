@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.spread import spread_pct
 from ..functions.symbols import base_symbol
-from ..functions.timecols import epoch_seconds, truncate
+from ..functions.timecols import epoch_seconds, ntz, truncate
 from ..operators.detection import OPPORTUNITY_KEY, trailing
 from ..operators.latest import latest_per_asset, side_by_side
 from ..session import pin_utc
@@ -48,7 +48,7 @@ def health_kpis(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
     prices = read_table(spark, tables_dir, "prices")
     opps = read_table(spark, tables_dir, "opportunities")
     as_of = _as_of(opps, "detected_at", as_of)
-    since = F.lit(as_of - dt.timedelta(hours=24)).cast("timestamp_ntz")
+    since = ntz(as_of - dt.timedelta(hours=24))
     raw_n = raw.agg(F.count(F.lit(1)).alias("raw_total"))
     price_n = prices.agg(F.count(F.lit(1)).alias("staging_total"))
     opp_n = opps.agg(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.timecols import ntz
 from ..operators import detection, flatten
 from ..plans.pipeline import new_price_rows
 from ..schemas import OPPORTUNITIES_DDL, PRICES_DDL, RAW_DDL
@@ -81,7 +82,7 @@ def detect_increment(
     window = detection.trailing(prices, "event_ts", as_of, lookback)
     since = as_of - lookback - dt.timedelta(seconds=tolerance_s + 1)
     existing = read_if_exists(spark, opportunities_path, OPPORTUNITIES_DDL).filter(
-        F.col("event_ts_a") >= F.lit(since).cast("timestamp_ntz")
+        F.col("event_ts_a") >= ntz(since)
     )
     found = detection.detect_arbitrage(window, existing, as_of, pct, tolerance_s, lookback=None)
     rows = detection.with_opportunity_id(found).persist()
