@@ -9,6 +9,7 @@ import pytest
 from spreadwatch.operators import flatten
 from spreadwatch.plans.pipeline import new_price_rows
 from spreadwatch.schemas import PRICES_DDL
+from spreadwatch.session import pin_utc
 
 from .builders import raw
 from .conftest import tables
@@ -135,14 +136,16 @@ def test_faulty_payloads(spark):
     assert candle[24].event_ts == dt.datetime(2023, 11, 14, 22, 15, 20)
 
 
-def test_candle_time_is_utc_whatever_the_session_zone(spark):
-    raw_df = raw(spark, [(20, "coinbase", "2024-01-01 00:00:05", FAULTY[13][2])])
+def test_jobs_give_utc_times_whatever_zone_the_session_had(spark):
+    summer = json.dumps({"product_id": "BTC-USD", "time": 1720000000, "close": 1})
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
+        pin_utc(spark)
+        raw_df = raw(spark, [(20, "coinbase", "2024-07-03 10:00:05", summer)])
         rows = flatten.flatten_candles(raw_df).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert rows[0].event_ts == dt.datetime(2023, 11, 14, 22, 13, 20)
+    assert rows[0].event_ts == dt.datetime(2024, 7, 3, 9, 46, 40)
 
 
 def _candle(i, fetched, close):
