@@ -32,8 +32,22 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one partition per core.
+
+    A large input already arrives in many splits and is left as it is; an
+    input read as fewer partitions than the session's parallelism (one
+    small file, one row group) is spread round-robin first.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def with_parsed(df: DataFrame, text_col: str, out: str = "_v") -> DataFrame:
     """Add the parsed VARIANT of ``text_col`` as column ``out``, parsed once."""
+    df = spread_for_parsing(df)
     return df.select("*", F.explode(F.array(parse(F.col(text_col)))).alias(out))
 
 
