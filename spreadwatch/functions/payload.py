@@ -37,8 +37,11 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
 
     A large input already arrives in many splits and is left as it is; an
     input read as fewer partitions than the session's parallelism (one
-    small file, one row group) is spread round-robin first.
+    small file, one row group) is spread round-robin first. Streaming inputs
+    are left to their source's splits.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
