@@ -36,7 +36,9 @@ def test_ingest_restart_loads_each_file_once(spark, scratch_dir):
     assert [r.reason for r in spark.read.parquet(rej).collect()] == ["not_json"]
 
 def _raw_batch(spark, folder, rows):
-    raw(spark, rows).write.mode("append").parquet(folder)
+    # One file per arrival: with one file per trigger, the order of several
+    # files would decide which copy of a candle is written first.
+    raw(spark, rows).coalesce(1).write.mode("append").parquet(folder)
 
 def _ticker(i, fetched, price):
     return (i, "binance", fetched, json.dumps({"symbol": "BTCUSDT", "lastPrice": str(price)}))
