@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timecols import ntz
 from ..operators import detection, flatten
+from ..operators.contracts import conform
 from ..plans.pipeline import new_price_rows
 from ..schemas import OPPORTUNITIES_DDL, PRICES_DDL, RAW_DDL
 from .sinks import batch_time, read_if_exists, start, write_batch
@@ -57,7 +58,8 @@ def flatten_increment(spark: SparkSession, batch: DataFrame, prices_path: str, a
     candidates = flatten.unify_prices(batch)
     span = candidates.agg(F.min("event_ts"), F.max("event_ts")).first()
     existing = flatten.restrict_to_span(stored, span[0], span[1])
-    rows = new_price_rows(batch, existing, as_of).persist()
+    rows, rejected = conform(new_price_rows(batch, existing, as_of), "prices", as_of)
+    rows = rows.persist()
     try:
         n = rows.count()
         if n:
@@ -85,7 +87,8 @@ def detect_increment(
         F.col("event_ts_a") >= ntz(since)
     )
     found = detection.detect_arbitrage(window, existing, as_of, pct, tolerance_s, lookback=None)
-    rows = detection.with_opportunity_id(found).persist()
+    rows, _ = conform(detection.with_opportunity_id(found), "opportunities", as_of)
+    rows = rows.persist()
     try:
         n = rows.count()
         if n:

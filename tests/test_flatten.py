@@ -172,3 +172,24 @@ def test_flatten_counts_add_up(spark, scale):
     r = flatten_run_counts(spark, tables(scale)).first()
     assert r.seen == r.valid + r.rejected
     assert r.inserted <= r.keys <= r.valid
+
+
+def test_conform_rejects_rule_breakers_and_fills_write_time(spark):
+    from spreadwatch.operators.contracts import conform
+
+    as_of = dt.datetime(2024, 1, 1, 12)
+    rows = spark.createDataFrame(
+        [
+            ("BTCUSDT", "binance", dt.datetime(2024, 1, 1), "1.5", dt.datetime(2024, 1, 1), None),
+            ("X" * 21, "binance", dt.datetime(2024, 1, 1), "1.5", dt.datetime(2024, 1, 1), None),
+            ("ETHUSDT", "binance", dt.datetime(2024, 1, 1), "abc", dt.datetime(2024, 1, 1), None),
+            ("SOLUSDT", "binance", None, "2", dt.datetime(2024, 1, 1), None),
+        ],
+        "symbol string, exchange string, event_ts timestamp_ntz, close_price string, fetched_at timestamp_ntz, "
+        "inserted_at timestamp_ntz",
+    )
+    valid, rejected = conform(rows, "prices", as_of)
+    assert valid.schema.simpleString() == spark.createDataFrame([], PRICES_DDL).schema.simpleString()
+    got = valid.collect()
+    assert [(r.symbol, r.close_price, r.inserted_at) for r in got] == [("BTCUSDT", Decimal("1.5"), as_of)]
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_type:close_price", "null:event_ts", "too_long:symbol"]
