@@ -101,8 +101,17 @@ def with_members(
         fields.append(is_object(F.col(text), v).alias("_m_is_object"))
     for names, type_name in ((strings, "string"), (numbers, number_type), (integers, "decimal(38,9)")):
         for name in names:
-            fields.append(F.schema_of_variant(F.try_variant_get(v, _path(name), "variant")).alias(_type_col(name)))
-            fields.append(F.try_variant_get(v, _path(name), type_name).alias(_value_col(name)))
+            kind = F.schema_of_variant(F.try_variant_get(v, _path(name), "variant"))
+            value = F.try_variant_get(v, _path(name), type_name)
+            if text is not None and type_name == "string":
+                # An object that repeats some other member does not parse as a
+                # VARIANT; its string members are still read from the text.
+                t = F.col(text)
+                fallback = v.isNull() & t.rlike(r'"' + name + r'"\s*:\s*"')
+                kind = F.when(v.isNotNull(), kind).when(fallback, F.lit("STRING"))
+                value = F.when(v.isNotNull(), value).when(fallback, F.get_json_object(t, _path(name)))
+            fields.append(kind.alias(_type_col(name)))
+            fields.append(value.alias(_value_col(name)))
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 

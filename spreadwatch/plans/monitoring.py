@@ -56,7 +56,7 @@ def ingest_latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> D
 def _observed_symbol(raw: DataFrame) -> DataFrame:
     """Raw rows with ``symbol``: the payload's string 'symbol', else its
     string 'product_id', else NULL."""
-    rows = P.with_members(P.with_parsed(raw, "payload"), strings=("symbol", "product_id"))
+    rows = P.with_members(P.with_parsed(raw, "payload"), text="payload", strings=("symbol", "product_id"))
     symbol = F.coalesce(P.string_value("symbol"), P.string_value("product_id"))
     return rows.withColumn("symbol", symbol).drop("_v", *P.member_columns(rows))
 
@@ -176,3 +176,16 @@ def response_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("status") == F.lit(429)).alias("rate_limited"),
     )
     return per_hour.withColumn("failed_share", F.col("failed").cast("double") / F.col("replies").cast("double"))
+
+
+def detection_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far detection runs behind the market: per detection hour, the delay
+    from the later observation of each stored pair to its detection time
+    (count, approximate median and 95th percentile, slowest), in seconds."""
+    opps = _read(spark, tables_dir, "opportunities").filter(F.col("detected_at").isNotNull())
+    delay = seconds_between(F.col("detected_at"), F.greatest("event_ts_a", "event_ts_b"))
+    q = F.percentile_approx(delay, [0.5, 0.95], PERCENTILE_ACCURACY)
+    per_hour = opps.groupBy(truncate(F.col("detected_at"), "hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("rows"), q.alias("_q"), F.max(delay).alias("max_s")
+    )
+    return per_hour.select("hour", "rows", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p95_s"), "max_s")
