@@ -50,7 +50,12 @@ def flatten_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_price_rows(raw: DataFrame, existing: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The price rows one flatten run inserts: first write per key, keys
     already stored dropped, stamped with the run time."""
-    candidates = flatten.first_writes(flatten.unify_prices(raw))
+    return insertable(flatten.unify_prices(raw), existing, as_of)
+
+
+def insertable(price_rows: DataFrame, existing: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``new_price_rows`` for rows already mapped by ``flatten.unify_prices``."""
+    candidates = flatten.first_writes(price_rows)
     fresh = flatten.not_yet_stored(candidates, existing)
     return fresh.select(*CANDIDATE_COLUMNS, ntz(as_of).alias("inserted_at"))
 

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.timecols import ntz
 from ..operators import detection, flatten
 from ..operators.contracts import conform
-from ..plans.pipeline import new_price_rows
-from ..schemas import OPPORTUNITIES_DDL, PRICES_DDL, RAW_DDL
-from .sinks import batch_time, read_if_exists, start, write_batch
+from ..plans.pipeline import insertable
+from ..schemas import RAW_DDL
+from ..sources.tables import append_by_day, read_by_day
+from .sinks import batch_time, start, write_batch
 
 Clock = Callable[[DataFrame], dt.datetime]
 
@@ -53,19 +53,27 @@ def latest_load_clock(batch: DataFrame) -> dt.datetime:
 
 
 def flatten_increment(spark: SparkSession, batch: DataFrame, prices_path: str, as_of: dt.datetime) -> int:
-    """Append the increment's new price rows to ``prices_path``; return how many."""
-    stored = read_if_exists(spark, prices_path, PRICES_DDL)
-    candidates = flatten.unify_prices(batch)
-    span = candidates.agg(F.min("event_ts"), F.max("event_ts")).first()
-    existing = flatten.restrict_to_span(stored, span[0], span[1])
-    rows, rejected = conform(new_price_rows(batch, existing, as_of), "prices", as_of)
-    rows = rows.persist()
+    """Append the increment's new price rows to ``prices_path``; return how many.
+
+    Only stored days inside the increment's event-time span are read for the
+    insert-only check, since the event time is part of the key.
+    """
+    mapped = flatten.unify_prices(batch).persist()
     try:
-        n = rows.count()
-        if n:
-            rows.write.mode("append").parquet(prices_path)
+        span = mapped.agg(F.min("event_ts"), F.max("event_ts")).first()
+        if span[0] is None:
+            return 0
+        existing = read_by_day(spark, prices_path, "prices", span[0], span[1])
+        rows, _ = conform(insertable(mapped, existing, as_of), "prices", as_of)
+        rows = rows.persist()
+        try:
+            n = rows.count()
+            if n:
+                append_by_day(rows, prices_path, "prices")
+        finally:
+            rows.unpersist()
     finally:
-        rows.unpersist()
+        mapped.unpersist()
     return n
 
 
@@ -80,19 +88,16 @@ def detect_increment(
 ) -> int:
     """Append opportunities of the trailing window of stored prices that are
     not stored yet; return how many."""
-    prices = read_if_exists(spark, prices_path, PRICES_DDL)
-    window = detection.trailing(prices, "event_ts", as_of, lookback)
-    since = as_of - lookback - dt.timedelta(seconds=tolerance_s + 1)
-    existing = read_if_exists(spark, opportunities_path, OPPORTUNITIES_DDL).filter(
-        F.col("event_ts_a") >= ntz(since)
-    )
+    since = as_of - lookback
+    window = read_by_day(spark, prices_path, "prices", since)
+    existing = read_by_day(spark, opportunities_path, "opportunities", since)
     found = detection.detect_arbitrage(window, existing, as_of, pct, tolerance_s, lookback=None)
     rows, _ = conform(detection.with_opportunity_id(found), "opportunities", as_of)
     rows = rows.persist()
     try:
         n = rows.count()
         if n:
-            rows.write.mode("append").parquet(opportunities_path)
+            append_by_day(rows, opportunities_path, "opportunities")
     finally:
         rows.unpersist()
     return n

@@ -4,7 +4,8 @@ import datetime as dt
 import json
 import os
 
-from spreadwatch.schemas import OPPORTUNITIES_DDL, PRICES_DDL, RAW_DDL
+from spreadwatch.schemas import PRICES_DDL, RAW_DDL
+from spreadwatch.sources.tables import read_by_day
 from spreadwatch.streaming import incremental, ingest, stateful
 
 from .builders import raw, ts
@@ -59,9 +60,9 @@ def test_pair_split_across_increments_is_found_once(spark, scratch_dir):
     _raw_batch(spark, src, [_candle(2, "2024-01-01 00:01:07", t, 101), _candle(3, "2024-01-01 00:01:07", t, 100.01)])
     run()
     run()
-    found = spark.read.schema(OPPORTUNITIES_DDL).parquet(opps).collect()
+    found = read_by_day(spark, opps, "opportunities").collect()
     assert [(r.base_symbol, float(r.price_b)) for r in found] == [("BTC", 101.0)]
-    stored = spark.read.schema(PRICES_DDL).parquet(prices)
+    stored = read_by_day(spark, prices, "prices")
     assert stored.count() == 2
     assert stored.groupBy("symbol", "exchange", "event_ts").count().filter("count > 1").count() == 0
 
