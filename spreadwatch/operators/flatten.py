@@ -72,9 +72,40 @@ def _reason(feed: Feed) -> Column:
     )
 
 
-def map_feed(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every raw row of ``feed.source`` with its price columns and a reject
-    reason (NULL when the row maps to a valid price row).
+def _close_valid(feed: Feed) -> Column:
+    symbol = P.string_value(feed.symbol)
+    core = (
+        F.col("_m_is_object")
+        & F.col("_v").isNotNull()
+        & symbol.isNotNull()
+        & (F.length(symbol) <= F.lit(P.MAX_SYMBOL_LENGTH))
+        & P.number_value(feed.close).isNotNull()
+    )
+    if feed.time is not None:
+        core = core & P.integer_value(feed.time).between(_MIN_EPOCH_S, _MAX_EPOCH_S)
+    return core
+
+
+def _event_ts(feed: Feed) -> Column:
+    if feed.time is None:
+        return F.col("fetched_at")
+    t = P.integer_value(feed.time)
+    return F.when(t.between(_MIN_EPOCH_S, _MAX_EPOCH_S), from_epoch_seconds(t))
+
+
+def _by_feed(feeds: tuple[Feed, ...], build) -> Column:
+    """One expression choosing, per row, the feed of its source."""
+    expr = None
+    for feed in feeds:
+        cond = F.col("source") == F.lit(feed.source)
+        expr = F.when(cond, build(feed)) if expr is None else expr.when(cond, build(feed))
+    return expr
+
+
+def map_feeds(raw: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
+    """Every raw row of the feeds' sources with its price columns and a
+    reject reason (NULL when the row maps to a valid price row), in one scan
+    of the raw table and one parse of each payload.
 
     Output: id, source, symbol, exchange, event_ts, open_price, high_price,
     low_price, close_price, volume, fetched_at, reason, close_valid.
@@ -82,50 +113,38 @@ def map_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     a usable symbol, close and (for candles) time, whatever its other
     fields hold.
     """
-    rows = raw.filter(F.col("source") == F.lit(feed.source)).select("id", "source", "fetched_at", "payload")
-    rows = P.with_members(
-        P.with_parsed(rows, "payload"),
-        text="payload",
-        strings=(feed.symbol,),
-        numbers=tuple(feed.number_members),
-        integers=(feed.time,) if feed.time else (),
-    )
-    if feed.time is None:
-        event_ts = F.col("fetched_at")
-    else:
-        event_ts = from_epoch_seconds(P.integer_value(feed.time))
-    reason = _reason(feed)
-    core = (
-        F.col("_m_is_object")
-        & F.col("_v").isNotNull()
-        & P.string_value(feed.symbol).isNotNull()
-        & (F.length(P.string_value(feed.symbol)) <= F.lit(P.MAX_SYMBOL_LENGTH))
-        & P.number_value(feed.close).isNotNull()
-    )
-    if feed.time is not None:
-        t = P.integer_value(feed.time)
-        core = core & t.between(_MIN_EPOCH_S, _MAX_EPOCH_S)
-        event_ts = F.when(t.between(_MIN_EPOCH_S, _MAX_EPOCH_S), event_ts)
+    sources = [f.source for f in feeds]
+    rows = raw.filter(F.col("source").isin(*sources)).select("id", "source", "fetched_at", "payload")
+    strings = tuple(dict.fromkeys(f.symbol for f in feeds))
+    numbers = tuple(dict.fromkeys(n for f in feeds for n in f.number_members))
+    integers = tuple(dict.fromkeys(f.time for f in feeds if f.time))
+    rows = P.with_members(P.with_parsed(rows, "payload"), text="payload", strings=strings, numbers=numbers, integers=integers)
+    reason = _by_feed(feeds, _reason)
     return rows.select(
         "id",
         "source",
-        P.string_value(feed.symbol).alias("symbol"),
-        F.lit(feed.source).alias("exchange"),
-        event_ts.alias("event_ts"),
-        P.number_value(feed.open).alias("open_price"),
-        P.number_value(feed.high).alias("high_price"),
-        P.number_value(feed.low).alias("low_price"),
-        P.number_value(feed.close).alias("close_price"),
-        P.number_value(feed.volume).alias("volume"),
+        _by_feed(feeds, lambda f: P.string_value(f.symbol)).alias("symbol"),
+        F.col("source").alias("exchange"),
+        _by_feed(feeds, _event_ts).alias("event_ts"),
+        _by_feed(feeds, lambda f: P.number_value(f.open)).alias("open_price"),
+        _by_feed(feeds, lambda f: P.number_value(f.high)).alias("high_price"),
+        _by_feed(feeds, lambda f: P.number_value(f.low)).alias("low_price"),
+        _by_feed(feeds, lambda f: P.number_value(f.close)).alias("close_price"),
+        _by_feed(feeds, lambda f: P.number_value(f.volume)).alias("volume"),
         "fetched_at",
         reason.alias("reason"),
-        F.coalesce(core, F.lit(False)).alias("close_valid"),
+        F.coalesce(_by_feed(feeds, _close_valid), F.lit(False)).alias("close_valid"),
     )
 
 
+def map_feed(raw: DataFrame, feed: Feed) -> DataFrame:
+    """``map_feeds`` for one feed."""
+    return map_feeds(raw, (feed,))
+
+
 def mapped_rows(raw: DataFrame) -> DataFrame:
     """Ticker and candle mappings of the raw rows, valid and rejected alike."""
-    return map_feed(raw, TICKERS).unionByName(map_feed(raw, CANDLES))
+    return map_feeds(raw, FEEDS)
 
 
 def price_rows(mapped: DataFrame) -> DataFrame:

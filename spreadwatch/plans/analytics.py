@@ -9,7 +9,7 @@ from ..functions.spread import reaches, relative_change_pct, spread_double
 from ..functions.timecols import day_of, truncate
 from ..operators.matching import match_quotes
 from ..operators.sequences import previous_values, runs
-from ..session import pin_utc
+from ..session import cut_lineage, pin_utc
 from ..sources.tables import read_table
 
 # Thresholds in percent compared by the sensitivity table, with their column names.
@@ -88,8 +88,8 @@ def opportunity_episodes(spark: SparkSession, tables_dir: str, gap_s: int = EPIS
     """Runs of an asset's opportunities with no more than ``gap_s`` between
     consecutive observation times."""
     opps = _read(spark, tables_dir, "opportunities")
-    times = opps.groupBy("base_symbol", "event_ts_a").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("spread_pct").alias("_max")
+    times = cut_lineage(
+        opps.groupBy("base_symbol", "event_ts_a").agg(F.count(F.lit(1)).alias("_n"), F.max("spread_pct").alias("_max"))
     )
     with_prev = previous_values(times, ["base_symbol"], "event_ts_a", [], ["event_ts_a"])
     gap_us = F.timestamp_diff("MICROSECOND", F.col("prev_event_ts_a"), F.col("event_ts_a"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import payload as P
 from ..functions.timecols import day_of, epoch, seconds_between, truncate, whole_seconds_between
 from ..operators.sequences import previous_values
-from ..session import pin_utc
+from ..session import cut_lineage, pin_utc
 from ..sources.tables import read_table
 
 LATE_AFTER_S = 600
@@ -87,7 +87,7 @@ def poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = P.with_members(P.with_parsed(raw, "payload"), text="payload", strings=("symbol", "product_id"))
     symbol = F.when(F.col("source") == F.lit("binance"), P.string_value("symbol")).otherwise(P.string_value("product_id"))
     obs = rows.filter(F.col("_m_is_object")).select("source", symbol.alias("symbol"), "fetched_at")
-    fetches = obs.filter(F.col("symbol").isNotNull()).distinct()
+    fetches = cut_lineage(obs.filter(F.col("symbol").isNotNull()).distinct())
     with_prev = previous_values(fetches, ["source", "symbol"], "fetched_at", [], ["fetched_at"])
     gap_us = F.timestamp_diff("MICROSECOND", F.col("prev_fetched_at"), F.col("fetched_at"))
     gaps = with_prev.filter(gap_us > F.lit(POLL_GAP_S * 1_000_000))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def pin_utc(spark: SparkSession) -> SparkSession:
@@ -21,6 +21,24 @@ def pin_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _checkpoint_base(spark: SparkSession) -> str:
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = tempfile.mkdtemp(prefix="spreadwatch-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` as a reliable checkpoint in the shared checkpoint
+    folder, so a plan that reads it in several branches computes it once and
+    a lost executor does not recompute it from the raw input."""
+    _checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for checkpoints, stream sinks and lineage cuts.
 
@@ -28,13 +46,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     so that every executor can reach it. Only when the session names none (a
     local session in a test or on a laptop) is a directory created and set.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="spreadwatch-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+    base = _checkpoint_base(spark)
     path = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
