@@ -200,12 +200,3 @@ def first_writes(prices: DataFrame) -> DataFrame:
 def not_yet_stored(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     """Candidate price rows whose key is absent from ``existing`` (insert-only)."""
     return candidates.join(existing.select(*PRICE_KEY), on=PRICE_KEY, how="left_anti")
-
-
-def restrict_to_span(existing: DataFrame, lo, hi) -> DataFrame:
-    """Stored rows whose event time lies in [lo, hi]; the key includes the event
-    time, so an anti-join against this subset is exact and stays proportional
-    to the increment instead of the whole history."""
-    if lo is None or hi is None:
-        return existing.limit(0)
-    return existing.filter((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") <= F.lit(hi)))

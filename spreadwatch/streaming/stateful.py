@@ -19,7 +19,6 @@ from ..functions.symbols import base_symbol
 from ..functions.timecols import epoch_micros, truncate
 from ..operators import flatten
 from ..operators.latest import side_by_side
-from ..schemas import OPPORTUNITIES_DDL, PRICES_DDL
 from .sinks import read_batches, start, write_batch
 
 FIRST_CANDLE_DDL = (
@@ -123,6 +122,3 @@ def current_opportunity_minutes(spark: SparkSession, sink: str) -> DataFrame:
         F.max("rows").alias("rows"), F.max("max_spread_pct").alias("max_spread_pct")
     )
 
-
-PRICES_STREAM_DDL = PRICES_DDL
-OPPORTUNITIES_STREAM_DDL = OPPORTUNITIES_DDL

@@ -9,7 +9,7 @@ from spreadwatch.functions.spread import reaches, spread_pct
 from spreadwatch.functions.symbols import base_symbol
 from spreadwatch.operators import detection, matching
 
-from .builders import empty_opportunities, prices, ts
+from .builders import empty_opportunities, prices
 
 AS_OF = dt.datetime(2024, 1, 1, 1, 0, 0)
 
