@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from spreadwatch.schemas import PRICES_DDL, RAW_DDL
 from spreadwatch.sources.tables import read_by_day
 from spreadwatch.streaming import incremental, ingest, stateful
@@ -122,3 +124,32 @@ def test_hourly_counts_do_not_double_count_across_restarts(spark, scratch_dir):
     run()
     got = sorted((r.hour_bucket, r.records_ingested) for r in stateful.current_hourly_ingest_counts(spark, sink).collect())
     assert got == [(ts("2024-01-01 00:00:00"), 2), (ts("2024-01-01 01:00:00"), 1)]
+
+
+def test_replies_flow_through_every_stream_to_opportunities(spark, scratch_dir):
+    from spreadwatch.schemas import API_RESPONSES_DDL
+
+    replies_dir, land, raw_path, rej, prices, opps, env = (
+        f"{scratch_dir}/{n}" for n in ("replies", "landing", "raw", "rejects", "prices", "opps", "env")
+    )
+    t = dt.datetime(2024, 1, 1, 0, 0, 5)
+    minute = int((dt.datetime(2024, 1, 1, 0, 0) - dt.datetime(1970, 1, 1)).total_seconds())
+    # Made-up replies for the test: one ticker poll and one candle poll a second apart.
+    rows = [
+        (1, "binance", None, t, 200, json.dumps([{"symbol": "BTCUSDT", "lastPrice": "100.00"}])),
+        (2, "coinbase", "BTC-USD", t + dt.timedelta(seconds=1), 200, json.dumps([[minute, 99, 102, 100, 101, 1.5]])),
+        (3, "coinbase", "ETH-USD", t, 502, None),
+    ]
+    spark.createDataFrame(rows, API_RESPONSES_DDL).coalesce(1).write.parquet(replies_dir)
+    _run(ingest.envelope_stream(ingest.response_stream(spark, replies_dir), land, env, f"{scratch_dir}/ck1"))
+    _run(ingest.ingest_stream(spark, land, raw_path, rej, f"{scratch_dir}/ck2"))
+    changes = incremental.raw_changes(spark, raw_path)
+    # Loading stamps the real clock, so detection runs as of the data's own fetch time.
+    def fetch_clock(batch):
+        return batch.agg(F.max("fetched_at")).first()[0]
+
+    _run(incremental.incremental_opportunities(changes, prices, opps, f"{scratch_dir}/ck3", clock=fetch_clock))
+    stored = read_by_day(spark, prices, "prices").collect()
+    assert sorted((r.symbol, float(r.close_price)) for r in stored) == [("BTC-USD", 101.0), ("BTCUSDT", 100.0)]
+    found = read_by_day(spark, opps, "opportunities").collect()
+    assert [(r.base_symbol, str(r.spread_pct)) for r in found] == [("BTC", "1.000000")]
