@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,16 +65,9 @@ def flatten_increment(spark: SparkSession, batch: DataFrame, prices_path: str, a
             return 0
         existing = read_by_day(spark, prices_path, "prices", span[0], span[1])
         rows, _ = conform(insertable(mapped, existing, as_of), "prices", as_of)
-        rows = rows.persist()
-        try:
-            n = rows.count()
-            if n:
-                append_by_day(rows, prices_path, "prices")
-        finally:
-            rows.unpersist()
+        return _append_counted(rows, lambda df: append_by_day(df, prices_path, "prices"))
     finally:
         mapped.unpersist()
-    return n
 
 
 def detect_increment(
@@ -93,14 +86,15 @@ def detect_increment(
     existing = read_by_day(spark, opportunities_path, "opportunities", since)
     found = detection.detect_arbitrage(window, existing, as_of, pct, tolerance_s, lookback=None)
     rows, _ = conform(detection.with_opportunity_id(found), "opportunities", as_of)
-    rows = rows.persist()
-    try:
-        n = rows.count()
-        if n:
-            append_by_day(rows, opportunities_path, "opportunities")
-    finally:
-        rows.unpersist()
-    return n
+    return _append_counted(rows, lambda df: append_by_day(df, opportunities_path, "opportunities"))
+
+
+def _append_counted(rows: DataFrame, write) -> int:
+    """Write ``rows`` and return how many were written, counted by an
+    observation during the write itself rather than by a second pass."""
+    seen = Observation()
+    write(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return int(seen.get.get("rows", 0))
 
 
 def incremental_prices(
