@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.spread import reaches, relative_change_pct, spread_double
+from ..functions.spread import reaches, relative_change_pct, spread_double, spread_pct
 from ..functions.timecols import day_of, truncate
 from ..operators.matching import match_quotes
 from ..operators.sequences import previous_values, runs
@@ -131,3 +131,19 @@ def price_jumps(spark: SparkSession, tables_dir: str, pct: float = JUMP_PCT) ->
         "close_price",
         relative_change_pct(close, prev).alias("jump_pct"),
     )
+
+
+def quote_mismatch_spreads(spark: SparkSession, tables_dir: str, tolerance_s: int = 60, pct: float = 0.05) -> DataFrame:
+    """Matched pairs per base asset and candle quote currency (the text after
+    the first '-' of the product, NULL when there is none): how many pairs,
+    how many reach the threshold, and the widest spread. Since the base
+    symbol ignores the quote, a EUR-quoted candle paired with a USDT ticker
+    shows up here as a wide, spurious gap."""
+    pairs = _positive_pairs(spark, tables_dir, tolerance_s)
+    quote = F.when(F.col("symbol_b").contains("-"), F.expr("substr(symbol_b, instr(symbol_b, '-') + 1)"))
+    a, b = F.col("price_a"), F.col("price_b")
+    return pairs.groupBy("base_symbol", quote.alias("candle_quote")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(reaches(a, b, pct)).alias("at_threshold"),
+        F.max(spread_pct(a, b)).alias("max_spread_pct"),
+    )
