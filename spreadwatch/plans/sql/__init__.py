@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``.sql`` file here is named after the job it checks; the test suite
 runs it over the same tables and compares the results with the job's.

@@ -40,7 +40,7 @@ def write_text_file_per_group(
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     counted = lines.groupBy(group_col).agg(F.count(F.lit(1)).alias("records"))
     observed = {r[group_col]: r["records"] for r in counted.collect()}
-    lines.repartition(group_col).write.partitionBy(group_col).mode("overwrite").text(staging)
+    lines.repartition(group_col).write.partitionBy(group_col).text(staging)
     fs, _, jvm = _fs(spark, staging)
     written = []
     for group, records in sorted(observed.items()):

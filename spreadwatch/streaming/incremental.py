@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import detection, flatten
 from ..operators.contracts import conform
-from ..plans.pipeline import insertable
+from ..plans.core import insertable
 from ..schemas import RAW_DDL
 from ..sources.tables import append_by_day, read_by_day
 from .sinks import batch_time, start, write_batch
@@ -39,7 +39,7 @@ def raw_changes(spark: SparkSession, raw_path: str, max_files_per_trigger: int |
 
 def change_feed(changes: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Deliver each raw row once: every micro-batch lands in its own folder, so
-    a replayed batch replaces its earlier attempt instead of adding to it."""
+    a replayed batch finds its folder committed and adds nothing."""
     return start(changes.writeStream.foreachBatch(lambda df, bid: write_batch(df, sink, bid)), checkpoint, trigger)
 
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against direct Python computations."""
+"""Jobs without an SQL statement of their result, checked against direct Python computations."""
 
 import datetime as dt
 import math
@@ -6,7 +6,7 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 from spreadwatch.operators import flatten
-from spreadwatch.plans import analytics, audits, monitoring, pipeline, replay
+from spreadwatch.plans import analytics, audits, core, monitoring, replay
 
 from .conftest import tables
 
@@ -73,7 +73,7 @@ def test_spread_percentiles_within_rank_bounds(spark):
 
 
 def test_raw_price_reconciliation(spark):
-    raw_keys = {(r.symbol, r.exchange, r.event_ts) for r in pipeline.unify_prices(spark, D).collect()}
+    raw_keys = {(r.symbol, r.exchange, r.event_ts) for r in core.unify_prices(spark, D).collect()}
     stored = {(r.symbol, r.exchange, r.event_ts) for r in spark.read.parquet(f"{D}/prices.parquet").collect()}
     expected = defaultdict(lambda: [0, 0, 0, 0])
     for k in raw_keys | stored:

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pytest
 
 from spreadwatch.operators import flatten
-from spreadwatch.plans.pipeline import new_price_rows
+from spreadwatch.plans.core import new_price_rows
 from spreadwatch.schemas import PRICES_DDL
 from spreadwatch.session import pin_utc
 
@@ -167,7 +167,7 @@ def test_first_write_wins_within_and_across_runs(spark, scratch_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_flatten_counts_add_up(spark, scale):
-    from spreadwatch.plans.pipeline import flatten_run_counts
+    from spreadwatch.plans.core import flatten_run_counts
 
     r = flatten_run_counts(spark, tables(scale)).first()
     assert r.seen == r.valid + r.rejected

@@ -7,14 +7,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from spreadwatch.operators import matching
-from spreadwatch.plans import analytics, audits, ingest, monitoring, pipeline, replay, reports
+from spreadwatch.plans import analytics, audits, core, ingest, monitoring, replay, reports
 
 from .builders import prices
 from .conftest import tables
 
 BATCH_JOBS = [
-    pipeline.flatten_market_ticks, pipeline.detect_arbitrage, pipeline.detect_arbitrage_backfill,
-    pipeline.match_quotes, reports.latest_prices, reports.live_spread, reports.top_spreads,
+    core.flatten_market_ticks, core.detect_arbitrage, core.detect_arbitrage_backfill,
+    core.match_quotes, reports.latest_prices, reports.live_spread, reports.top_spreads,
     audits.price_contract_violations, audits.first_write_conflicts, analytics.opportunity_episodes,
     analytics.price_jumps, analytics.spread_percentiles_approx, monitoring.poll_gaps,
     monitoring.task_duration_stats, ingest.ticker_envelopes, ingest.load_landing_to_raw,
@@ -35,14 +35,14 @@ def test_no_python_and_no_cartesian_product(spark, job):
 
 
 def test_band_join_is_keyed_on_asset_and_bucket(spark):
-    plan = _plan(pipeline.match_quotes(spark, tables("sf0.001")))
+    plan = _plan(core.match_quotes(spark, tables("sf0.001")))
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
     assert "bucket" in plan
 
 
 def test_trailing_window_is_pushed_to_the_scan(spark):
     as_of = dt.datetime(2026, 2, 2, 1, 0)
-    plan = _plan(pipeline.detect_arbitrage(spark, tables("sf0.001"), as_of=as_of))
+    plan = _plan(core.detect_arbitrage(spark, tables("sf0.001"), as_of=as_of))
     scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert sum("GreaterThanOrEqual(event_ts,2026-02-02T00:00)" in line for line in scans) == 2
     assert any("GreaterThanOrEqual(event_ts_a,2026-02-02T00:00)" in line for line in scans)
