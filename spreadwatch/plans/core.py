@@ -11,6 +11,7 @@ from ..functions.timecols import ntz
 from ..operators import detection, flatten, matching
 from ..session import pin_utc
 from ..sources.tables import latest, read_table
+from .reports import combine_single_rows
 
 CANDIDATE_COLUMNS = [
     "symbol",
@@ -88,9 +89,8 @@ def flatten_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("keys"),
         F.count_if(F.col("_stored").isNull()).alias("inserted"),
     )
-    return seen.crossJoin(key_counts).select(
-        "seen", "valid", (F.col("seen") - F.col("valid")).alias("rejected"), "keys", "inserted"
-    )
+    both = combine_single_rows([seen, key_counts], ["seen", "valid", "keys", "inserted"])
+    return both.select("seen", "valid", (F.col("seen") - F.col("valid")).alias("rejected"), "keys", "inserted")
 
 
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:

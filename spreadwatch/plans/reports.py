@@ -35,6 +35,19 @@ def _as_of(df: DataFrame, column: str, as_of: dt.datetime | None) -> dt.datetime
     return as_of if as_of is not None else dt.datetime(1970, 1, 1)
 
 
+def combine_single_rows(parts: list[DataFrame], columns: list[str]) -> DataFrame:
+    """Put single-row aggregates side by side as one row, by stacking them
+    (each filling only its own columns) and folding with one aggregate."""
+    stacked = None
+    for part in parts:
+        filled = part.select(
+            *[F.col(c) if c in part.columns else F.lit(None).alias(c) for c in columns]
+        )
+        stacked = filled if stacked is None else stacked.unionByName(filled, allowMissingColumns=False)
+    typed = {c: dict(stacked.dtypes)[c] for c in columns}
+    return stacked.agg(*[F.max(c).cast(typed[c]).alias(c) for c in columns])
+
+
 def _ranked_top(df: DataFrame, order: list, k: int, columns: list[str]) -> DataFrame:
     """First ``k`` rows in ``order`` with rank 1..k. The limit runs first (a
     distributed top-k), so the numbering window only sees ``k`` rows."""
@@ -56,9 +69,7 @@ def health_kpis(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
         F.max("spread_pct").alias("max_spread"),
         F.count_if(F.col("detected_at") >= since).alias("arb_24h"),
     )
-    return raw_n.crossJoin(price_n).crossJoin(opp_n).select(
-        "raw_total", "staging_total", "arb_total", "max_spread", "arb_24h"
-    )
+    return combine_single_rows([raw_n, price_n, opp_n], ["raw_total", "staging_total", "arb_total", "max_spread", "arb_24h"])
 
 
 def hourly_ingest_counts(

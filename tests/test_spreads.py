@@ -123,3 +123,17 @@ def test_stored_key_is_not_detected_again(spark, scratch_dir):
     assert stored.count() == 3
     assert detection.detect_arbitrage(p, stored, AS_OF).count() == 0
     assert detection.detect_arbitrage(p, stored, AS_OF, pct=0.01).count() == 1
+
+
+def test_reports_on_empty_tables(spark, scratch_dir):
+    from spreadwatch.plans import reports
+    from spreadwatch.schemas import TABLE_DDL
+
+    for name, ddl in TABLE_DDL.items():
+        spark.createDataFrame([], ddl).write.parquet(f"{scratch_dir}/{name}.parquet")
+    kpis = reports.health_kpis(spark, scratch_dir).collect()
+    assert [tuple(r) for r in kpis] == [(0, 0, 0, None, 0)]
+    fresh = sorted(tuple(r) for r in reports.layer_freshness(spark, scratch_dir).collect())
+    assert fresh == [("analytics", 0, None), ("raw", 0, None), ("staging", 0, None)]
+    assert reports.live_spread(spark, scratch_dir).count() == 0
+    assert reports.top_spreads(spark, scratch_dir).count() == 0
