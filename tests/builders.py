@@ -1,4 +1,4 @@
-"""Small hand-made tables for edge-case tests."""
+"""Small made-up tables for edge-case tests; no row is real market data."""
 
 from __future__ import annotations
 

@@ -76,3 +76,17 @@ def test_bucketed_band_join_equals_plain_band_join(spark, rows, tolerance):
         and abs(int((ta - EPOCH).total_seconds() // 1) - int((tb - EPOCH).total_seconds() // 1)) <= tolerance
     )
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    "job, partial",
+    [
+        (core.flatten_market_ticks, "partial_min"),
+        (core.detect_arbitrage_backfill, "partial_min_by"),
+        (reports.latest_prices, "partial_min_by"),
+        (audits.price_contract_violations, "partial_count"),
+    ],
+    ids=lambda x: getattr(x, "__name__", x),
+)
+def test_hot_keys_are_pre_aggregated_before_the_shuffle(spark, job, partial):
+    assert partial in _plan(job(spark, tables("sf0.001")))
