@@ -148,4 +148,4 @@ def bad_number(name: str) -> Column:
 def integer_value(name: str) -> Column:
     """The member as a bigint when it is a whole number (string or number)."""
     d = number_value(name)
-    return F.when(d == F.floor(d), d.cast("bigint"))
+    return F.when(d == F.floor(d), d.try_cast("bigint"))

@@ -43,7 +43,7 @@ def spread_pct(a: Column, b: Column) -> Column:
     lower price is not positive or the spread does not fit decimal(10,6)."""
     low = F.least(a, b)
     value = F.try_divide(F.abs(a - b) * F.lit(100), low)
-    return F.when(priceable(a, b), F.round(value, 6).cast("decimal(10,6)"))
+    return F.when(priceable(a, b), F.round(value, 6).try_cast("decimal(10,6)"))
 
 
 def relative_change_pct(new: Column, old: Column) -> Column:
@@ -51,7 +51,7 @@ def relative_change_pct(new: Column, old: Column) -> Column:
     ``old`` is not positive or the value is 10000 or more."""
     ok = (old > F.lit(0)) & (F.abs(new - old) < F.lit(SPREAD_LIMIT_PCT // 100) * old)
     value = F.try_divide(F.abs(new - old) * F.lit(100), old)
-    return F.when(ok, F.round(value, 6).cast("decimal(10,6)"))
+    return F.when(ok, F.round(value, 6).try_cast("decimal(10,6)"))
 
 
 def spread_double(a: Column, b: Column) -> Column:

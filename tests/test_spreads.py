@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from spreadwatch.functions.spread import reaches, spread_pct
 from spreadwatch.functions.symbols import base_symbol
-from spreadwatch.operators import detection, matching
+from spreadwatch.operators import detection, flatten, matching
 
-from .builders import empty_opportunities, prices
+from .builders import empty_opportunities, prices, raw
 
 AS_OF = dt.datetime(2024, 1, 1, 1, 0, 0)
 
@@ -137,3 +137,10 @@ def test_reports_on_empty_tables(spark, scratch_dir):
     assert fresh == [("analytics", 0, None), ("raw", 0, None), ("staging", 0, None)]
     assert reports.live_spread(spark, scratch_dir).count() == 0
     assert reports.top_spreads(spark, scratch_dir).count() == 0
+
+
+def test_values_at_the_storage_limit_do_not_fail_the_job(spark):
+    # 9999.9999996 % rounds to 10000.000000, which decimal(10,6) cannot hold.
+    assert _scalar(spark, spread_pct, "100.999999996", "1") is None
+    raw_df = raw(spark, [(1, "coinbase", "2024-01-01 00:00:05", '{"product_id": "BTC-USD", "time": 1e30, "close": 1}')])
+    assert [r.reason for r in flatten.mapped_rows(raw_df).collect()] == ["bad_number"]
