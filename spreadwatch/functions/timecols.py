@@ -1,7 +1,8 @@
 """Time arithmetic on zone-less (``timestamp_ntz``) columns.
 
-These helpers never consult the session zone: whole epoch seconds and hour or
-minute buckets are computed by arithmetic against the NTZ epoch.
+These helpers never consult the session zone: epoch offsets are built from
+the calendar date and wall-clock fields, and hour or minute buckets by
+arithmetic on them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_UNIT = {"minute": 60, "hour": 3600, "day": 86400}
+
+
 def ntz(value: dt.datetime | str | None) -> Column:
     """A zone-less timestamp literal. It is built from text, because a Python
     ``datetime`` literal would pass through the session zone on its way."""
@@ -20,11 +24,42 @@ def ntz(value: dt.datetime | str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def epoch() -> Column:
-    """1970-01-01 00:00:00 as a zone-less timestamp."""
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less time.
+
+    Built from the calendar date and the wall-clock fields, which Spark reads
+    from a ``timestamp_ntz`` without any zone; ``timestamp_diff`` would pass
+    through the session zone and be an hour off for wall-clock times that
+    fall in that zone's daylight-saving gap.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("bigint")
+    seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(MICROS_PER_SECOND)).cast("bigint")
+    return (
+        day * F.lit(MICROS_PER_DAY)
+        + F.hour(ts).cast("bigint") * F.lit(MICROS_PER_HOUR)
+        + F.minute(ts).cast("bigint") * F.lit(MICROS_PER_MINUTE)
+        + seconds
+    )
+
+
+def _epoch() -> Column:
     return ntz("1970-01-01 00:00:00")
 
-SECONDS_PER_UNIT = {"minute": 60, "hour": 3600, "day": 86400}
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The zone-less time ``micros`` microseconds after 1970-01-01 00:00:00.
+
+    Adding a day-time interval to a ``timestamp_ntz`` is plain arithmetic,
+    with no zone involved.
+    """
+    seconds = (micros.cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -33,17 +68,18 @@ def epoch_seconds(ts: Column) -> Column:
     Two times are compared by subtracting these: from 00:00:59.9 to 00:02:00 is
     61 boundaries apart, not the 60.1 seconds that elapsed.
     """
-    micros = F.timestamp_diff("MICROSECOND", epoch(), ts)
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
-
-
-def epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", epoch(), ts)
+    return F.floor(epoch_micros(ts) / F.lit(MICROS_PER_SECOND)).cast("bigint")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The UTC wall-clock time ``seconds`` after 1970-01-01 00:00:00."""
-    return F.timestamp_add("SECOND", seconds, epoch())
+    whole = seconds.cast("decimal(18,6)")
+    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), whole)
+
+
+def micros_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in microseconds."""
+    return epoch_micros(later) - epoch_micros(earlier)
 
 
 def truncate(ts: Column, unit: str) -> Column:
@@ -54,15 +90,14 @@ def truncate(ts: Column, unit: str) -> Column:
 
 def day_of(ts: Column) -> Column:
     """Calendar date of a zone-less time."""
-    return F.to_date(truncate(ts, "day"))
+    return F.to_date(ts)
 
 
 def whole_seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in whole seconds, truncated toward zero."""
-    micros = F.timestamp_diff("MICROSECOND", earlier, later)
-    return (micros / F.lit(1_000_000)).cast("bigint")
+    return (micros_between(later, earlier) / F.lit(MICROS_PER_SECOND)).cast("bigint")
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds as a double with microsecond precision."""
-    return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / F.lit(1e6)
+    return micros_between(later, earlier).cast("double") / F.lit(1e6)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.spread import reaches, relative_change_pct, spread_double, spread_pct
-from ..functions.timecols import day_of, truncate
+from ..functions.timecols import day_of, micros_between, truncate
 from ..operators.matching import match_quotes
 from ..operators.sequences import previous_values, runs
 from ..session import cut_lineage, pin_utc
@@ -92,7 +92,7 @@ def opportunity_episodes(spark: SparkSession, tables_dir: str, gap_s: int = EPIS
         opps.groupBy("base_symbol", "event_ts_a").agg(F.count(F.lit(1)).alias("_n"), F.max("spread_pct").alias("_max"))
     )
     with_prev = previous_values(times, ["base_symbol"], "event_ts_a", [], ["event_ts_a"])
-    gap_us = F.timestamp_diff("MICROSECOND", F.col("prev_event_ts_a"), F.col("event_ts_a"))
+    gap_us = micros_between(F.col("event_ts_a"), F.col("prev_event_ts_a"))
     starts = F.col("prev_event_ts_a").isNull() | (gap_us > F.lit(gap_s * 1_000_000))
     labelled = runs(with_prev, ["base_symbol"], "event_ts_a", starts)
     return labelled.groupBy("base_symbol", F.col("run_start").alias("episode_start")).agg(

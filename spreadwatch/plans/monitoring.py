@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import payload as P
-from ..functions.timecols import day_of, epoch, seconds_between, truncate, whole_seconds_between
+from ..functions.timecols import day_of, epoch_micros, micros_between, seconds_between, truncate, whole_seconds_between
 from ..operators.sequences import previous_values
 from ..session import cut_lineage, pin_utc
 from ..sources.tables import read_table
@@ -89,7 +89,7 @@ def poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = rows.filter(F.col("_m_is_object")).select("source", symbol.alias("symbol"), "fetched_at")
     fetches = cut_lineage(obs.filter(F.col("symbol").isNotNull()).distinct())
     with_prev = previous_values(fetches, ["source", "symbol"], "fetched_at", [], ["fetched_at"])
-    gap_us = F.timestamp_diff("MICROSECOND", F.col("prev_fetched_at"), F.col("fetched_at"))
+    gap_us = micros_between(F.col("fetched_at"), F.col("prev_fetched_at"))
     gaps = with_prev.filter(gap_us > F.lit(POLL_GAP_S * 1_000_000))
     return gaps.select(
         "source",
@@ -107,7 +107,7 @@ def _final_state_order(runs_df: DataFrame) -> Column:
     return F.struct(
         F.col("state").isin(*PENDING_STATES),
         completed.isNull(),
-        -F.timestamp_diff("MICROSECOND", epoch(), completed),
+        -epoch_micros(completed),
         F.col("state"),
         F.col("return_value").isNull(),
         F.col("return_value"),
@@ -156,7 +156,7 @@ def task_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, fastest, median, 95th percentile and slowest successful run per task."""
     runs_df = latest_run_states(_read(spark, tables_dir, "task_runs"))
     ok = runs_df.filter((F.col("state") == F.lit("SUCCEEDED")) & F.col("completed_time").isNotNull())
-    micros = F.timestamp_diff("MICROSECOND", F.col("scheduled_time"), F.col("completed_time"))
+    micros = micros_between(F.col("completed_time"), F.col("scheduled_time"))
     durations = ok.select("database_name", "name", (micros / F.lit(1000)).cast("bigint").alias("ms"))
     return durations.groupBy("database_name", "name").agg(
         F.count(F.lit(1)).alias("runs"),

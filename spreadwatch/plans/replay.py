@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timecols import epoch, epoch_micros, truncate
+from ..functions.timecols import epoch_micros, from_epoch_micros, truncate
 from ..operators import detection, flatten, matching
 from ..session import pin_utc
 from ..sources.tables import read_table
@@ -94,5 +94,5 @@ def _replay_from_pairs(keyed: DataFrame, pct, tolerance_s: int, lookback: dt.tim
         "_c.price_a",
         "_c.price_b",
         "_c.spread_pct",
-        F.timestamp_add("MICROSECOND", F.col("_c._t"), epoch()).alias("first_detected_at"),
+        from_epoch_micros(F.col("_c._t")).alias("first_detected_at"),
     )

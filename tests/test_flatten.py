@@ -193,3 +193,24 @@ def test_conform_rejects_rule_breakers_and_fills_write_time(spark):
     got = valid.collect()
     assert [(r.symbol, r.close_price, r.inserted_at) for r in got] == [("BTCUSDT", Decimal("1.5"), as_of)]
     assert sorted(r.reason for r in rejected.collect()) == ["bad_type:close_price", "null:event_ts", "too_long:symbol"]
+
+
+def test_time_helpers_ignore_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from spreadwatch.functions.timecols import epoch_seconds, from_epoch_seconds, truncate
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York; as a zone-less time it is fine.
+        df = spark.createDataFrame([("2024-03-10 02:30:59.9",)], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+        r = df.select(
+            epoch_seconds(F.col("t")).alias("s"),
+            from_epoch_seconds(epoch_seconds(F.col("t"))).alias("back"),
+            truncate(F.col("t"), "hour").alias("hour"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r.s == 1710037859
+    assert r.back == dt.datetime(2024, 3, 10, 2, 30, 59)
+    assert r.hour == dt.datetime(2024, 3, 10, 2, 0)
