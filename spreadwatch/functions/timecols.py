@@ -1,15 +1,15 @@
 """Time arithmetic on zone-less (``timestamp_ntz``) columns.
 
-These helpers never consult the session zone: epoch offsets are built from
-the calendar date and wall-clock fields, and hour or minute buckets by
-arithmetic on them.
+Results never depend on the session zone: in a UTC session the built-in
+``timestamp_diff``/``timestamp_add`` are exact and used; in any other zone
+epoch offsets are built from calendar fields and day-time intervals.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SECONDS_PER_UNIT = {"minute": 60, "hour": 3600, "day": 86400}
@@ -24,20 +24,36 @@ def ntz(value: dt.datetime | str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def _epoch() -> Column:
+    return ntz("1970-01-01 00:00:00")
+
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Zulu", "UCT", "Etc/UCT", "Universal"}
+
+
+def _utc_session() -> bool:
+    """Whether the active session's zone is UTC. An expression's zone is
+    fixed when its plan is built, so the choice made here holds for it."""
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
+
+
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less time.
 
-    Built from the calendar date and the wall-clock fields, which Spark reads
-    from a ``timestamp_ntz`` without any zone; ``timestamp_diff`` would pass
-    through the session zone and be an hour off for wall-clock times that
-    fall in that zone's daylight-saving gap.
+    ``timestamp_diff`` passes NTZ values through the session zone, which is
+    exact in UTC but an hour off, in other zones, for wall-clock times in the
+    zone's daylight-saving gap; outside UTC the offset is built from the
+    calendar date and the wall-clock fields instead.
     """
+    if _utc_session():
+        return F.timestamp_diff("MICROSECOND", _epoch(), ts)
     day = F.unix_date(F.to_date(ts)).cast("bigint")
     seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(MICROS_PER_SECOND)).cast("bigint")
     return (
@@ -48,16 +64,14 @@ def epoch_micros(ts: Column) -> Column:
     )
 
 
-def _epoch() -> Column:
-    return ntz("1970-01-01 00:00:00")
-
-
 def from_epoch_micros(micros: Column) -> Column:
     """The zone-less time ``micros`` microseconds after 1970-01-01 00:00:00.
 
     Adding a day-time interval to a ``timestamp_ntz`` is plain arithmetic,
     with no zone involved.
     """
+    if _utc_session():
+        return F.timestamp_add("MICROSECOND", micros, _epoch())
     seconds = (micros.cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
     return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
@@ -73,6 +87,8 @@ def epoch_seconds(ts: Column) -> Column:
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The UTC wall-clock time ``seconds`` after 1970-01-01 00:00:00."""
+    if _utc_session():
+        return F.timestamp_add("SECOND", seconds, _epoch())
     whole = seconds.cast("decimal(18,6)")
     return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), whole)
 
