@@ -18,7 +18,7 @@ BATCH_JOBS = [
     audits.price_contract_violations, audits.first_write_conflicts, analytics.opportunity_episodes,
     analytics.price_jumps, analytics.spread_percentiles_approx, monitoring.poll_gaps,
     monitoring.task_duration_stats, ingest.ticker_envelopes, ingest.load_landing_to_raw,
-    replay.replay_detection_by_arrival,
+    replay.replay_detection_by_arrival, monitoring.detection_latency, analytics.quote_mismatch_spreads,
 ]
 
 
