@@ -6,8 +6,12 @@ import os
 
 import numpy as np
 
-#: Distinct words whose ids a worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a worker remembers. Beyond that it forgets those it
+#: has met in one batch only, and all if the others are more than half.
+REMEMBERED_WORDS = 600_000
+#: Put between words that are encoded together. The control character's byte
+#: occurs in no other character, so neither does its id in other words' ids.
+SEPARATOR = "\x01"
 
 
 def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -30,14 +34,27 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self.n_ids = self._tokenizer.get_vocab_size()
+        self._separator = self._encode(SEPARATOR)[0]
         self._ids: dict[bytes, bytes] = {}
+        self._met_again: set[bytes] = set()
+
+    def _encode(self, text: str) -> np.ndarray:
+        [found] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
 
     def _learn(self, words: set[bytes]) -> None:
         # A full stop or comma after a letter or digit is always a token of its own.
         stems = {w: w[:-1] for w in words if w[-1:] in b".," and w[-2:-1].isalnum()}
         plain = [w for w in (words - stems.keys()) | set(stems.values()) | {b".", b","} if w not in self._ids]
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
-        self._ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(plain, found))
+        self._ids.update((w, self._encode(w.decode()).tobytes()) for w in plain if b"\x01" in w)
+        plain = [w for w in plain if b"\x01" not in w]
+        for k in range(0, len(plain), 1000):
+            ids = self._encode(b" \x01 ".join(plain[k : k + 1000]).decode())
+            ends = np.flatnonzero(ids == self._separator).tolist() + [len(ids)]
+            ids, at = ids.tobytes(), 0
+            for word, end in zip(plain[k : k + 1000], ends):
+                self._ids[word] = ids[4 * at : 4 * end]
+                at = end + 1
         self._ids.update((w, self._ids[stem] + self._ids[w[-1:]]) for w, stem in stems.items())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -49,9 +66,13 @@ class WordEncoder:
             for t in texts
         ]
         words = set().union(*split)
-        if len(self._ids) + len(words) > REMEMBERED_WORDS:
-            self._ids = {}
-        if new := words - self._ids.keys():
+        new = words - self._ids.keys()
+        self._met_again |= words - new
+        if len(self._ids) + len(new) > REMEMBERED_WORDS:
+            if 2 * len(self._met_again) > REMEMBERED_WORDS:
+                self._met_again = words - new
+            self._ids = {w: self._ids[w] for w in self._met_again}
+        if new:
             self._learn(new)
         return [b"".join(map(self._ids.__getitem__, s)) for s in split]
 
