@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
 from ..sources.tables import table_path
+from .stored import stored
 from .tokens import chunks
 from .words import Grams, word_hashes
 
 #: Words in a seed. Shorter seeds are fewer, longer ones meet less often by chance.
-SEED = 8
+SEED = 6
 
 # A place in a document is one number that sorts by start: some bits of the
 # text's checksum, which keep rows apart that repeat a doc_id with another text,
@@ -119,13 +119,14 @@ def repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame:
     documents = documents.select("doc_id", "text")
     found = documents.mapInArrow(_occurrences(window), "seed long, around long, doc_id long, place long")
     shared = found.groupBy("seed").count().filter("count > 1").select("seed")
-    met = cut_lineage(found.join(shared, "seed"))
+    met = stored(found.join(shared, "seed"))
     # The first of equal surroundings stands for all of them where others differ.
     kinds = met.groupBy("seed", "around").agg(F.min(F.struct("doc_id", "place")).alias("at"))
     several = kinds.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
     open_places = kinds.join(several, "seed").select("at.*").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    # Not materialized: the caller joins the texts on doc_id too and shares this shuffle of them.
     windows = documents.join(open_places, "doc_id", "left").mapInArrow(_windows(window), "words long, doc_id long, place long")
-    later = _later(met, ["seed", "around"]).union(_later(cut_lineage(windows), ["words"]))
+    later = _later(met, ["seed", "around"]).union(_later(windows, ["words"]))
     return later.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
