@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 
-#: Distinct words whose ids a worker remembers. Beyond that it forgets those it
-#: has met in one batch only, and all if the others are more than half.
+#: Distinct words whose ids a worker remembers. Beyond that it forgets the half met
+#: last: common words come up early.
 REMEMBERED_WORDS = 600_000
 #: Put between words that are encoded together. The control character's byte
 #: occurs in no other character, so neither does its id in other words' ids.
@@ -36,7 +37,6 @@ class WordEncoder:
         self.n_ids = self._tokenizer.get_vocab_size()
         self._separator = self._encode(SEPARATOR)[0]
         self._ids: dict[bytes, bytes] = {}
-        self._met_again: set[bytes] = set()
 
     def _encode(self, text: str) -> np.ndarray:
         [found] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -65,13 +65,10 @@ class WordEncoder:
             (t.encode() if "<|" in t else t.encode().lower()).split() if t else []
             for t in texts
         ]
-        words = set().union(*split)
-        new = words - self._ids.keys()
-        self._met_again |= words - new
+        new = set(filterfalse(self._ids.__contains__, chain.from_iterable(split)))
         if len(self._ids) + len(new) > REMEMBERED_WORDS:
-            if 2 * len(self._met_again) > REMEMBERED_WORDS:
-                self._met_again = words - new
-            self._ids = {w: self._ids[w] for w in self._met_again}
+            self._ids = dict(islice(self._ids.items(), REMEMBERED_WORDS // 2))
+            new = set(filterfalse(self._ids.__contains__, chain.from_iterable(split)))
         if new:
             self._learn(new)
         return [b"".join(map(self._ids.__getitem__, s)) for s in split]
