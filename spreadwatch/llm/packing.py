@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
 from ..sources.tables import table_path
 from .prefix import running_total
+from .stored import stored
 from .tokens import chunks, encoder, tokenizer_path
 
 #: Fillings tried before the best plan found so far is taken.
@@ -208,7 +208,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     rows get places of their own. An empty table gives an empty one. The driver sees
     one count per length, whatever the size of the corpus.
     """
-    pieces = cut_lineage(pieces.withColumn("_order", F.xxhash64("doc_id", "piece")))
+    pieces = stored(pieces.withColumn("_order", F.xxhash64("doc_id", "piece")))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = _places(plan_sequences(counts, capacity))
 

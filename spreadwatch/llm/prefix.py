@@ -21,18 +21,20 @@ def running_total(
     from ``df`` itself.
     """
     bits = max(1, math.ceil(math.log2(max(rows, 1)) / 2))
-    chunked = {"_chunk": F.shiftrightunsigned(order, 64 - bits), "_value": value}
+    # One key without nulls for the join and the window, so that both share a shuffle.
+    name_of = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
+    chunked = {"_group": name_of, "_chunk": F.shiftrightunsigned(order, 64 - bits), "_value": value}
     totals, df = (totals or df).withColumns(chunked), df.withColumns(chunked)
-    before = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_group").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     heads = (
-        totals.groupBy(F.col(group).alias("_group"), F.col("_chunk").alias("_part"))
+        totals.groupBy("_group", "_chunk")
         .agg(F.sum("_value").alias("_total"))
         .withColumn("_head", F.coalesce(F.sum("_total").over(before), F.lit(0)))
         .drop("_total")
     )
-    inside = Window.partitionBy(group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_group", "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        df.join(heads, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_chunk") == F.col("_part")))
+        df.join(heads, ["_group", "_chunk"])
         .withColumn(name, F.col("_head") + F.coalesce(F.sum("_value").over(inside), F.lit(0)))
-        .drop("_chunk", "_value", "_group", "_part", "_head")
+        .drop("_group", "_chunk", "_value", "_head")
     )

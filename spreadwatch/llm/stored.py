@@ -13,5 +13,5 @@ def stored(df: DataFrame) -> DataFrame:
     compress far better than checkpointed rows. The files stay until the folder is cleared.
     """
     path = f"{work_dir(df.sparkSession, 'table')}/data"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
