@@ -1,9 +1,11 @@
 """Reading members of a JSON payload held as text.
 
-Payloads are parsed once into a VARIANT with ``try_parse_json``, which yields
-NULL both for broken text and for an object that repeats a member name. The
-second case is told apart, only for rows that failed, with
-``json_object_keys``, which still lists repeated names.
+Payloads are parsed once into a VARIANT, which yields NULL both for broken text
+and for an object that repeats a member name. The second case is told apart,
+only for rows that failed, with ``json_object_keys``, which still lists repeated
+names. Spark's JSON functions stop after the first value of a text; ``parse`` and
+``complete`` therefore read it between brackets with a closing mark after it,
+which is only found if the text is one whole value.
 
 A numeric member may arrive as a JSON number (exponent allowed) or as a JSON
 string; both are read as ``decimal(28,12)``. ``"NaN"``, ``""``, booleans,
@@ -28,29 +30,24 @@ MAX_SYMBOL_LENGTH = 20
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "STRING")
 
 
-def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit('\n,"end"]'))
+
 
+def parse(text: Column) -> Column:
+    """The VARIANT of a text that is one whole JSON value, else NULL."""
+    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == F.lit("end"), F.try_variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(F.try_parse_json(_marked(text))), whole)[0]
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least one partition per core.
 
-    A large input already arrives in many splits and is left as it is; an
-    input read as fewer partitions than the session's parallelism (one
-    small file, one row group) is spread round-robin first. Streaming inputs
-    are left to their source's splits.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+def complete(text: Column) -> Column:
+    """The text itself if it is one whole JSON value, repeated members included, else NULL."""
+    parts = F.from_json(_marked(text), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(parts) == F.lit(2)) & (F.get(parts, F.lit(1)) == F.lit("end")), text)
 
 
 def with_parsed(df: DataFrame, text_col: str, out: str = "_v") -> DataFrame:
     """Add the parsed VARIANT of ``text_col`` as column ``out``, parsed once."""
-    df = spread_for_parsing(df)
     return df.select("*", F.explode(F.array(parse(F.col(text_col)))).alias(out))
 
 
@@ -61,7 +58,7 @@ def _looks_like_object(text: Column) -> Column:
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is a JSON object, even one with repeated members."""
     return F.when(parsed.isNotNull(), _looks_like_object(text)).otherwise(
-        F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+        F.coalesce(F.json_object_keys(complete(text)).isNotNull(), F.lit(False))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.spread import reaches, relative_change_pct, spread_double, spread_pct
+from ..functions.spread import pct_literal, reaches, relative_change_pct, spread_double, spread_pct
 from ..functions.timecols import day_of, micros_between, truncate
 from ..operators.matching import match_quotes
 from ..operators.sequences import previous_values, runs
@@ -122,7 +122,7 @@ def price_jumps(spark: SparkSession, tables_dir: str, pct: float = JUMP_PCT) ->
     prices = _read(spark, tables_dir, "prices").select("exchange", "symbol", "event_ts", "close_price")
     with_prev = previous_values(prices, ["exchange", "symbol"], "event_ts", ["close_price"], ["close_price"])
     prev, close = F.col("prev_close_price"), F.col("close_price")
-    jumps = with_prev.filter((prev > F.lit(0)) & reaches(close, prev, pct) & (F.least(close, prev) >= F.lit(0)))
+    jumps = with_prev.filter((prev > F.lit(0)) & (F.abs(close - prev) * F.lit(100) >= pct_literal(pct) * prev))
     return jumps.select(
         "exchange",
         "symbol",
