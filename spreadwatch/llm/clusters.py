@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
 #: Members of a group that one task compares with as many others at a time.
 BLOCK = 256
+#: Parts in which the members of a group learn its size, so that no task reads a whole group.
+PARTS = 1024
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,22 +40,31 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def block_pairs(members: DataFrame, group: str, key: str) -> DataFrame:
-    """Deal the members of each group into blocks and every two blocks into a
+def with_blocks(groups: DataFrame, group: str, key: str) -> DataFrame:
+    """Add ``blocks``, the number of blocks that each member's group is dealt into.
+
+    The members are counted by part of their group first, so no task reads a whole group.
+    """
+    part = F.pmod(F.xxhash64(F.lit(PARTS), key), F.lit(PARTS))
+    counts = groups.groupBy(F.col(group).alias("_group"), part.alias("_part")).agg(F.count("*").alias("_n"))
+    size = F.sum("_n").over(Window.partitionBy("_group"))
+    sizes = counts.select("_group", "_part", F.ceil(size / BLOCK).cast("int").alias("blocks"))
+    return groups.join(sizes, (F.col(group) == F.col("_group")) & (part == F.col("_part"))).drop("_group", "_part")
+
+
+def block_pairs(members: DataFrame, key: str) -> DataFrame:
+    """Deal the members of each group into its ``blocks`` and every two blocks into a
     comparison of their own: adds ``block``, and ``i`` and ``j``, the blocks compared.
 
-    Grouping by ``group``, ``i`` and ``j`` then brings any two members together
+    Grouping by the group, ``i`` and ``j`` then brings any two members together
     exactly once (once per block for two of one block, where i = j), with at most about
     2 * BLOCK rows at a time, however large the group.
     """
-    sizes = members.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"))
-    dealt = members.join(sizes, F.col(group) == F.col("_group")).withColumn(
-        "block", F.pmod(F.xxhash64(key), F.col("_blocks")).cast("int")
-    )
     return (
-        dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        members.withColumn("block", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"i": F.least("block", "_other"), "j": F.greatest("block", "_other")})
-        .drop("_group", "_blocks", "_other")
+        .drop("blocks", "_other")
     )
 
 

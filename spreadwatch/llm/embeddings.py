@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from ..sources.tables import table_path
-from .clusters import block_pairs, connected_components, smallest_reachable
+from .clusters import block_pairs, connected_components, smallest_reachable, with_blocks
 from .words import mix
 
 #: Of pairs right at a cosine of 0.9, the share that one hash brings together, second
@@ -139,9 +139,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     ties = pairs.join(distinct.select("id", "vector"), "id").join(hubs, "hub").filter(near)
     groups = connected_components(ties.select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    members = distinct.join(groups, "id")
+    members = distinct.join(with_blocks(groups, "component", "id"), "id")
     found = cut_lineage(
-        block_pairs(members, "component", "id")
+        block_pairs(members, "id")
         .groupBy("component", "i", "j")
         .applyInPandas(_linked(cosine), "id long, links long, root long")
     )

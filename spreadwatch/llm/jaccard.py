@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from ..sources.tables import table_path
-from .clusters import block_pairs, connected_components, smallest_reachable
+from .clusters import block_pairs, connected_components, smallest_reachable, with_blocks
 from .tokens import chunks
 from .words import Grams, mix, word_hashes
 
@@ -134,14 +134,16 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     def features(batches):
         for batch in chunks(batches):
             found = pa.array([shingles(t, n).tobytes() for t in batch["text"].to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["component"], found], ["id", "component", "features"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["component"], batch["blocks"], found], ["id", "component", "blocks", "features"]
+            )
 
     members = (
         documents.select(F.col("doc_id").alias("id"), "text")
-        .join(groups, "id")
-        .mapInArrow(features, "id long, component long, features binary")
+        .join(with_blocks(groups, "component", "id"), "id")
+        .mapInArrow(features, "id long, component long, blocks int, features binary")
     )
-    links = block_pairs(members, "component", "id").groupBy("component", "i", "j").applyInPandas(_similar(percent), "a long, b long")
+    links = block_pairs(members, "id").groupBy("component", "i", "j").applyInPandas(_similar(percent), "a long, b long")
     classes = connected_components(links)
     of_set = sets.join(classes, "id", "left").select("key_a", "key_b", F.coalesce("component", "id").alias("component_id"))
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
