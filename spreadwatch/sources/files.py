@@ -29,13 +29,31 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether readers would see files in ``folder``; those of unfinished tasks are hidden."""
+    fs, hpath, _ = _fs(spark, folder)
+    return any(f.getPath().getName()[0] not in "._" for f in fs.listStatus(hpath))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    fs, hpath, jvm = _fs(spark, source)
+    if not fs.rename(hpath, jvm.org.apache.hadoop.fs.Path(target)):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
 def write_text_file_per_group(
     lines: DataFrame, group_col: str, root: str, relative_name: Callable[[str], str]
 ) -> DataFrame:
     """Write column ``value`` of ``lines`` as one text file per value of
     ``group_col`` at ``root/relative_name(group)``; return (file_name,
-    records) for the files written. Groups are single poll batches, so one
-    task per group is the intended granularity."""
+    records) for the files written. One task writes each group, so callers keep
+    groups to the size of a file."""
     spark = lines.sparkSession
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     counted = lines.groupBy(group_col).agg(F.count(F.lit(1)).alias("records"))

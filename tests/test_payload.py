@@ -51,3 +51,11 @@ def test_a_batch_interrupted_while_writing_is_written_again(spark, scratch_dir):
     write_batch(spark.range(5), f"{scratch_dir}/sink", 0)
     write_batch(spark.range(5), f"{scratch_dir}/sink", 0)
     assert read_batches(spark, f"{scratch_dir}/sink", "id bigint").count() == 5
+
+
+def test_an_unfinished_staging_folder_stays_hidden(spark, scratch_dir):
+    # What a write leaves behind when it ends before its folder is moved into place.
+    spark.range(3).write.parquet(f"{scratch_dir}/staged/_staging-1")
+    write_batch(spark.range(5), f"{scratch_dir}/staged", 0)
+    write_batch(spark.range(5), f"{scratch_dir}/staged", 0)
+    assert read_batches(spark, f"{scratch_dir}/staged", "id bigint").count() == 5

@@ -126,6 +126,21 @@ def test_hourly_counts_do_not_double_count_across_restarts(spark, scratch_dir):
     assert got == [(ts("2024-01-01 00:00:00"), 2), (ts("2024-01-01 01:00:00"), 1)]
 
 
+def test_reply_batches_of_one_second_all_land(spark, scratch_dir):
+    from spreadwatch.schemas import API_RESPONSES_DDL
+
+    replies, land, env, ck = (f"{scratch_dir}/{n}" for n in ("replies", "landing", "env", "ck"))
+    # Made-up candle replies for the test, fetched within the same second.
+    for k, product in enumerate(["BTC-USD", "ETH-USD"]):
+        fetched = dt.datetime(2024, 1, 1, 0, 0, 5, 300_000 * (k + 1))
+        row = (k, "coinbase", product, fetched, 200, json.dumps([[1704067200, 1, 2, 1, 2, 3]]))
+        spark.createDataFrame([row], API_RESPONSES_DDL).coalesce(1).write.mode("append").parquet(replies)
+        _run(ingest.envelope_stream(ingest.response_stream(spark, replies), land, env, ck))
+    lines = spark.read.option("recursiveFileLookup", "true").text(land).collect()
+    assert sorted(json.loads(r.value)["payload"]["product_id"] for r in lines) == ["BTC-USD", "ETH-USD"]
+    assert spark.read.parquet(env).count() == 2
+
+
 def test_replies_flow_through_every_stream_to_opportunities(spark, scratch_dir):
     from spreadwatch.schemas import API_RESPONSES_DDL
 
