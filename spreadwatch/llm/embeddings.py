@@ -3,7 +3,8 @@
 Cross-polytope hashing: fast Hadamard transforms between random sign flips rotate a
 vector, and the axis it then lies closest to is its hash. Close vectors mostly
 share it; those between two axes are looked up under the second closest too.
-Candidates are verified, and exact comparison within their groups gives all links.
+All vectors of a bucket are compared with each other, and exact comparison within
+the groups so found gives all links.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from ..sources.tables import table_path
-from .clusters import block_pairs, connected_components, smallest_reachable, with_blocks
+from .clusters import BLOCK, block_pairs, connected_components, smallest_reachable, with_blocks
 from .words import mix
 
 #: Of pairs right at a cosine of 0.9, the share that one hash brings together, second
@@ -26,6 +27,10 @@ from .words import mix
 MEET = 0.66
 #: Buckets per vector: with more, unrelated vectors rarely meet.
 SPREAD = 16
+#: Buckets are compared on unit vectors in half precision, which shifts a cosine by less than this.
+ROUNDING = 0.002
+#: Bucket entries, about, that are compared in one call.
+ENTRIES = 4096
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -66,7 +71,7 @@ def buckets(vectors: np.ndarray, hashes: int, tables: int) -> np.ndarray:
 
 
 def _hashed(hashes: int, tables: int):
-    schema = pa.schema([("id", pa.int64()), ("bucket", pa.int64()), ("own", pa.bool_())])
+    schema = pa.schema([("id", pa.int64()), ("unit", pa.binary()), ("buckets", pa.list_(pa.int64()))])
 
     def hashed(batches):
         for batch in batches:
@@ -74,19 +79,54 @@ def _hashed(hashes: int, tables: int):
             sizes = np.diff(lists.offsets.to_numpy())
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
-                found = buckets(np.stack(lists.take(pa.array(rows)).to_pylist()).astype(float), hashes, tables)
+                x = np.stack(lists.take(pa.array(rows)).to_pylist()).astype(float)
+                x /= np.abs(x).max(axis=1, keepdims=True)
+                x /= np.linalg.norm(x, axis=1, keepdims=True)
+                found = buckets(x, hashes, tables).reshape(len(rows), -1).view(np.int64)
+                units = [u.tobytes() for u in x.astype(np.float16)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(ids[rows], found[0].size)),
-                        pa.array(found.reshape(-1).view(np.int64)),
-                        pa.array(np.tile(np.arange(found.shape[2]) == 0, len(rows) * found.shape[1])),
-                    ],
+                    [pa.array(ids[rows]), pa.array(units, pa.binary()), pa.array(list(found), schema.field("buckets").type)],
                     schema=schema,
                 )
 
     return hashed
 
 
+def _tied(cosine: float):
+    def tied(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Ties each vector to the smallest one it is linked with in the same two blocks of a bucket."""
+        keys = ["bucket", "i", "j", "size"]
+        pdf = pdf.assign(size=pdf["unit"].str.len()).sort_values([*keys, "id"])
+        ids, units, key = pdf["id"].to_numpy(), pdf["unit"].to_numpy(), pdf[keys].to_numpy()
+        ends = [*(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1), len(ids)]
+        ties = []
+        for start, end in zip([0, *ends], ends):
+            x = np.frombuffer(b"".join(units[start:end]), np.float16).reshape(end - start, -1).astype(np.float32)
+            links = x @ x.T >= cosine - ROUNDING
+            np.fill_diagonal(links, True)
+            if links.sum() > len(x):
+                ties.append(np.stack([ids[start:end], ids[start + smallest_reachable(links)]], axis=1))
+        found = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *ties]), axis=0)
+        return pd.DataFrame(found[found[:, 0] != found[:, 1]], columns=["a", "b"])
+
+    return tied
+
+
+def _bucket_ties(places: DataFrame, cosine: float) -> DataFrame:
+    """Ties (a, b) that connect all linked vectors which share a bucket."""
+    entries = places.select("id", F.explode("buckets").alias("bucket"))
+    counts = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = entries.join(counts, "bucket").select("id", "bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    pairs = cut_lineage(block_pairs(shared, "id"))
+    # Many small buckets go into one call; two blocks of a large one stay together.
+    calls = F.lit(max(1, pairs.count() // ENTRIES))
+    return (
+        pairs.join(places.select("id", "unit"), "id")
+        .groupBy(F.pmod(F.xxhash64("bucket", "i", "j"), calls))
+        .applyInPandas(_tied(cosine), "a long, b long")
+    )
+
+
 def _linked(cosine: float):
     def linked(pdf: pd.DataFrame) -> pd.DataFrame:
         """For two blocks: how many vectors each one links with, and the smallest it is tied to."""
@@ -127,18 +167,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     dims, n = distinct.agg(F.min(size), F.count("*")).first()
     hashes = max(1, math.ceil(math.log(SPREAD * max(n, 1)) / math.log(2 * max(dims or 1, 2))))
     tables = math.ceil(math.log(0.01) / math.log(1 - MEET**hashes))
-    places = cut_lineage(distinct.select("id", "vector").mapInArrow(_hashed(hashes, tables), "id long, bucket long, own boolean"))
-    first = places.filter("own").groupBy("bucket").agg(F.min("id").alias("hub"))
-    pairs = places.join(first, "bucket").filter("id <> hub").select("id", "hub").distinct()
-    # Two vectors linked with each other, one of them with a hub, lie within twice the angle of it.
-    wide = math.cos(min(math.pi, 2 * math.acos(cosine)))
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    hubs = distinct.select(F.col("id").alias("hub"), F.col("vector").alias("other"))
-    near = (F.size("vector") == F.size("other")) & (
-        dot("vector", "other") >= wide * F.sqrt(dot("vector", "vector")) * F.sqrt(dot("other", "other"))
+    places = cut_lineage(
+        distinct.select("id", "vector").mapInArrow(_hashed(hashes, tables), "id long, unit binary, buckets array<long>")
     )
-    ties = pairs.join(distinct.select("id", "vector"), "id").join(hubs, "hub").filter(near)
-    groups = connected_components(ties.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    groups = connected_components(_bucket_ties(places, cosine))
     members = distinct.join(with_blocks(groups, "component", "id"), "id")
     found = cut_lineage(
         block_pairs(members, "id")

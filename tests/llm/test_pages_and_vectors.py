@@ -35,3 +35,19 @@ def test_vector_classes_match_all_pairs(spark):
     assert [found[k] for k in range(78)] == list(zip(links.sum(axis=1) - 1, component))
     assert [found[k] for k in range(78, 84)] == [(0, k) for k in range(78, 84)]
     assert embeddings.near_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_with_a_common_direction_find_their_pairs(spark):
+    random = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    common = unit(random.normal(size=(1, 64)))
+    x = 0.55**0.5 * common + 0.45**0.5 * unit(random.normal(size=(3000, 64)))
+    near = unit(x) + 0.42 * unit(random.normal(size=x.shape))
+    x = unit(np.concatenate([x, near]))
+    links = x @ x.T >= 0.9
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embeddings.near_vectors(df).collect()}
+    expected = links.sum(axis=1) - 1
+    assert expected.sum() > 4000
+    assert sum(found.values()) >= 0.98 * expected.sum()
+    assert all(found[k] <= expected[k] for k in found)
