@@ -22,9 +22,8 @@ from ..sources.tables import table_path
 from .clusters import BLOCK, block_pairs, connected_components, smallest_reachable, with_blocks
 from .words import mix
 
-#: Of pairs right at a cosine of 0.9, the share that one hash brings together, second
-#: closest axes included. There are as many tables as it takes for 99 % to meet in one.
-MEET = 0.66
+#: Share of the pairs right at the least cosine that may meet in no table.
+MISSED = 0.01
 #: Buckets per vector: with more, unrelated vectors rarely meet.
 SPREAD = 16
 #: Buckets are compared on unit vectors in half precision, which shifts a cosine by less than this.
@@ -70,7 +69,31 @@ def buckets(vectors: np.ndarray, hashes: int, tables: int) -> np.ndarray:
     return out
 
 
-def _hashed(hashes: int, tables: int):
+def meeting_rate(dim: int, hashes: int, cosine: float) -> float:
+    """The share of random vector pairs at this cosine that one table brings together."""
+    random, pairs, tables = np.random.default_rng([dim, hashes]), 100, 32
+    a, b = random.normal(size=(2, pairs, dim))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-9)
+    b = cosine * a + math.sqrt(max(0, 1 - cosine**2)) * b
+    found = buckets(np.concatenate([a, b]), hashes, tables)
+    return float((found[:pairs, :, :, None] == found[pairs:, :, None, :]).any(axis=(2, 3)).mean())
+
+
+def table_plan(counts: dict[int, int], cosine: float) -> dict[int, tuple[int, int]]:
+    """Hashes and tables for the vectors of each length, by how many there are of it."""
+    plan = {}
+    for dim, n in counts.items():
+        # Short vectors fill all directions; buckets much narrower than a link would only part them.
+        useful = -0.5 * dim * math.log(max(1 - cosine**2, 1e-9))
+        hashes = max(1, math.ceil(min(math.log(SPREAD * n), useful) / math.log(2 * max(dim, 2))))
+        rate = min(max(meeting_rate(dim, hashes, cosine), 0.001), 0.99)
+        plan[dim] = hashes, math.ceil(math.log(MISSED) / math.log(1 - rate))
+    return plan
+
+
+def _hashed(plan: dict[int, tuple[int, int]]):
     schema = pa.schema([("id", pa.int64()), ("unit", pa.binary()), ("buckets", pa.list_(pa.int64()))])
 
     def hashed(batches):
@@ -82,7 +105,7 @@ def _hashed(hashes: int, tables: int):
                 x = np.stack(lists.take(pa.array(rows)).to_pylist()).astype(float)
                 x /= np.abs(x).max(axis=1, keepdims=True)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
-                found = buckets(x, hashes, tables).reshape(len(rows), -1).view(np.int64)
+                found = buckets(x, *plan[int(size)]).reshape(len(rows), -1).view(np.int64)
                 units = [u.tobytes() for u in x.astype(np.float16)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[rows]), pa.array(units, pa.binary()), pa.array(list(found), schema.field("buckets").type)],
@@ -163,12 +186,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         .groupBy("vector")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-    size = F.size("vector")
-    dims, n = distinct.agg(F.min(size), F.count("*")).first()
-    hashes = max(1, math.ceil(math.log(SPREAD * max(n, 1)) / math.log(2 * max(dims or 1, 2))))
-    tables = math.ceil(math.log(0.01) / math.log(1 - MEET**hashes))
+    counts = distinct.groupBy(F.size("vector")).count().collect()
+    plan = table_plan({dim: n for dim, n in counts}, cosine)
     places = cut_lineage(
-        distinct.select("id", "vector").mapInArrow(_hashed(hashes, tables), "id long, unit binary, buckets array<long>")
+        distinct.select("id", "vector").mapInArrow(_hashed(plan), "id long, unit binary, buckets array<long>")
     )
     groups = connected_components(_bucket_ties(places, cosine))
     members = distinct.join(with_blocks(groups, "component", "id"), "id")

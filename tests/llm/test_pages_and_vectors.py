@@ -51,3 +51,13 @@ def test_vectors_with_a_common_direction_find_their_pairs(spark):
     assert expected.sum() > 4000
     assert sum(found.values()) >= 0.98 * expected.sum()
     assert all(found[k] <= expected[k] for k in found)
+
+
+def test_a_short_vector_does_not_part_pairs_of_longer_ones():
+    plan = embeddings.table_plan({2: 1, 64: 100_000}, 0.9)
+    assert plan[64] == embeddings.table_plan({64: 100_000}, 0.9)[64]
+    random = np.random.default_rng(7)
+    a, b = np.linalg.qr(random.normal(size=(1000, 64, 2)))[0].transpose(2, 0, 1)
+    one, other = (embeddings.buckets(x, *plan[64]) for x in (a, 0.9 * a + 0.19**0.5 * b))
+    met = (one[..., :, None] == other[..., None, :]).any(axis=(1, 2, 3))
+    assert met.mean() > 0.975
