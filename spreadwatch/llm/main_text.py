@@ -129,6 +129,11 @@ NAMES = frozenset(
     "promo promotion related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: A marked element is a wrapper around the article, not what surrounds it, if it holds more
+#: than this share of the page's unlinked words and starts before that many others. Comments
+#: can be longer than the article, but follow it. Words outside articles count if there are none.
+MOST, PREFACE = 0.75, 20
+
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
@@ -140,18 +145,35 @@ _CONCEALED = re.compile(r"""\shidden(?=[\s>=/])|aria-hidden\s*=\s*["']?true|disp
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _surrounds(attributes: str) -> bool:
-    if "=" not in attributes and "hidden" not in attributes:
-        return False
-    names = (part.lower() for value in _NAMED.findall(attributes) for part in _PART.findall(value))
-    return any(n in NAMES for n in names) or bool(_CONCEALED.search(attributes))
+def _named(attributes: str) -> bool:
+    return "=" in attributes and any(part.lower() in NAMES for value in _NAMED.findall(attributes) for part in _PART.findall(value))
+
+
+def _framed(found: list[tuple], marks: list[tuple]) -> list[bool]:
+    """Whether each mark holds for the text in its element: those of wrappers around the article do not."""
+    in_article = any(b[3] for b in found)
+    plain = [words * (100 - linked) / 100 if article or not in_article else 0 for _, words, linked, article, _ in found]
+    held = [0.0] * (len(marks) + 1)  # the last one is for text without a mark
+    for block, words in zip(found, plain):
+        held[block[4]] += words
+    total = sum(held)
+    for k in range(len(marks) - 1, -1, -1):
+        held[marks[k][0]] += held[k]
+    framed, before, at = [False] * (len(marks) + 1), 0.0, 0
+    for k, (outer, may_wrap, start) in enumerate(marks):
+        before += sum(words for block, words in zip(found[at:start], plain[at:start]) if not framed[block[4]])
+        at = start
+        wraps = may_wrap and before < PREFACE and held[k] > MOST * total
+        framed[k] = framed[outer] or not wraps
+    return framed
 
 
 def blocks(html: str) -> list[tuple]:
     """The text blocks of a page in order: text, words, percentage of words in
     links, in an article, in a frame."""
     found, text, linked = [], [], 0
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, in an article, in a frame
+    stack: list[tuple[str, bool, int]] = []  # open elements: name, in an article, innermost mark or -1
+    marks: list[tuple[int, bool, int]] = []  # marked elements: mark around it, may be a wrapper, blocks before it
     link = False
     at = 0
 
@@ -160,7 +182,7 @@ def blocks(html: str) -> list[tuple]:
         joined = " ".join("".join(text).split())
         if joined:
             words = joined.count(" ") + 1
-            inside = stack[-1][1:] if stack else (False, False)
+            inside = stack[-1][1:] if stack else (False, -1)
             found.append((joined, words, min(100, 100 * linked // words), *inside))
         text, linked = [], 0
 
@@ -189,15 +211,20 @@ def blocks(html: str) -> list[tuple]:
                     del stack[k:]
                     break
         elif name not in LEAVES:
-            article, frame = stack[-1][1:] if stack else (False, False)
-            if name in ARTICLES:
-                article, frame = True, frame and not any(s[0] == "form" for s in stack)
-            named = name not in ("html", "body") and _surrounds(tag[4])
-            stack.append((name, article, frame or named or name in FRAMES or (name == "header" and not article)))
+            article, mark = stack[-1][1:] if stack else (False, -1)
+            article = article or name in ARTICLES
+            surrounds = (name in FRAMES and name != "form") or (name == "header" and not article)
+            if name not in ("html", "body"):
+                surrounds = surrounds or bool(_CONCEALED.search(tag[4]))
+                if surrounds or name == "form" or _named(tag[4]):
+                    marks.append((mark, not surrounds, len(found)))
+                    mark = len(marks) - 1
+            stack.append((name, article, mark))
     if at < len(html):
         text.append(unescape(html[at:]))
     end_block()
-    return found
+    framed = _framed(found, marks)
+    return [(*block[:4], framed[block[4]]) for block in found]
 
 
 def train_tree(rows: np.ndarray, least: int = 1):

@@ -3,7 +3,7 @@
 import numpy as np
 
 from spreadwatch.llm import embeddings
-from spreadwatch.llm.main_text import extract_text
+from spreadwatch.llm.main_text import extract_text, main_text
 
 LONG = "many plain words of an article that say something at length " * 3
 
@@ -20,6 +20,18 @@ def test_main_text_of_pages(spark):
     assert found == {0: main, 1: f"{main}\n\n{LONG.strip()}", 2: "", 3: "", 4: ""}
 
 
+def test_wrappers_named_like_surroundings_keep_the_article():
+    text, comments = LONG.strip(), f"<div class=comments><article><p>{LONG * 9}</article></div>"
+    for name in ("layout has-sidebar", "no-sidebar", "with-banner", "ad-free"):
+        side = f"<div class=sidebar><p>{LONG}</div>"
+        assert main_text(f"<div class='{name}'><article><p>{LONG}</article>{side}{comments}</div>") == text
+        assert main_text(f"<div class='{name}'><p>{LONG}</p>{side}</div><footer>me</footer>") == text
+        assert main_text(f"<main class='{name}'><p>{LONG}</main>") == text
+    assert main_text(f"<body><form action=/><div><p>{LONG}</div></form>") == text
+    assert main_text(f"<article><p>{LONG}</article>{comments}") == text
+    assert main_text(f"<div><p>{LONG * 2}</div><div class=comments><p>{LONG * 9}</div>") == (LONG * 2).strip()
+
+
 def test_vector_classes_match_all_pairs(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(40, 20))
