@@ -111,14 +111,16 @@ LABELLED = """
 """
 
 #: Elements whose text is never shown.
-HIDDEN = "script|style|noscript|template|title|svg|iframe|object|canvas|math"
+HIDDEN = "script|style|noscript|template|title|svg|iframe|object|canvas|annotation-xml|annotation"
 #: Elements that hold what surrounds an article.
-FRAMES = frozenset("nav footer aside form menu dialog button select textarea label fieldset figcaption".split())
+FRAMES = frozenset("nav footer aside form menu dialog button select textarea label fieldset".split())
 ARTICLES = frozenset(["article", "main"])
 #: Elements that do not end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mn mo ms mtext mspace mstyle merror mpadded mphantom mfrac msqrt mroot "
+    "msub msup msubsup munder mover munderover mmultiscripts mprescripts mtable mtr mtd".split()
 )
 #: Elements without an end tag, and those whose end tag may be missing.
 LEAVES = frozenset("area base br col embed hr img input link meta param source track wbr p li dt dd tr td th option".split())

@@ -32,6 +32,12 @@ def test_wrappers_named_like_surroundings_keep_the_article():
     assert main_text(f"<div><p>{LONG * 2}</div><div class=comments><p>{LONG * 9}</div>") == (LONG * 2).strip()
 
 
+def test_captions_and_formulas_stay():
+    formula = "<math><semantics><mi>E</mi><mo>=</mo><mn>2</mn><annotation encoding=tex>E=2</annotation></semantics></math>"
+    page = f"<article><p>{LONG}<p>So {formula} holds.<figure><img src=a><figcaption>A plain caption.</figcaption></figure><p>{LONG}</article>"
+    assert main_text(page) == f"{LONG.strip()}\n\nSo E=2 holds.\n\nA plain caption.\n\n{LONG.strip()}"
+
+
 def test_vector_classes_match_all_pairs(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(40, 20))
