@@ -26,7 +26,8 @@ GROUPS, PARTS = 16, 3
 #: common features common, so signatures need not grow with the documents.
 SAMPLED = 64
 #: Signatures that two sets must share to be compared. Two sets of 80 % similarity
-#: share about 20, and fewer than this with a probability under one in 10,000.
+#: share about 20, rarely fewer than this. They are counted with the first set of each
+#: signature's list, so where many documents share a template some links can be missed.
 SHARED = 4
 
 
@@ -37,10 +38,27 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(Grams(hashes).all(min(n, len(hashes)))) if len(hashes) else hashes
 
 
+def _short_of_one(features: np.ndarray, similarity: float) -> np.ndarray:
+    """Signatures of a small set and of what is left of it without each one feature.
+
+    Two similar sets this small hold at most one feature each that the other lacks, so they
+    always have one of these in common. Each comes ``SHARED`` times, as one is enough.
+    """
+    n = len(features)
+    if n > SAMPLED or n * (1 - similarity) >= 2:
+        return np.zeros(0, np.uint64)
+    keys = mix(features ^ np.uint64(SAMPLED))
+    sums = keys.sum(dtype=np.uint64, keepdims=True)
+    if n - 1 >= similarity * n - 1e-9:
+        sums = np.concatenate([sums, sums - keys])
+    return mix(sums[:, None] + mix(np.arange(1, SHARED + 1, dtype=np.uint64))).reshape(-1)
+
+
 def signatures(features: np.ndarray, similarity: float) -> np.ndarray:
     """PartEnum signatures of a set, for its size band and, if sets large enough to
-    be similar may lie in the next band, for that one too."""
-    found, band = [], len(features).bit_length() - 1
+    be similar may lie in the next band, for that one too. Small sets also get those
+    of ``_short_of_one``."""
+    found, band = [_short_of_one(features, similarity)], len(features).bit_length() - 1
     for b in (band, band + 1) if len(features) >= similarity * 2 ** (band + 1) else (band,):
         rate = SAMPLED / 2**b
         kept = features[features < np.uint64(rate * 2**64)] if rate < 1 else features

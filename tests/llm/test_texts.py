@@ -112,6 +112,15 @@ def test_near_duplicate_classes(documents):
     assert {r.doc_id for r in kept.collect()} == {k for k in sets if component[k] == k} | {None}
 
 
+def test_small_similar_sets_always_share_enough_signatures():
+    random = np.random.default_rng(2)
+    for n in (5, 6, 9):
+        for features in random.integers(1 << 63, size=(2000, n + 1), dtype=np.uint64):
+            other = features[1:n] if n < 9 else features[1:]
+            a, b = (jaccard.signatures(np.sort(x), 0.8) for x in (features[:n], other))
+            assert len(np.intersect1d(a, b)) >= jaccard.SHARED
+
+
 def test_repeated_passages(documents):
     seen, found = set(), _by_id(repeats.without_repeats(documents))
     for k, text in enumerate(_texts()):
