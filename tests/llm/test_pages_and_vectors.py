@@ -1,6 +1,7 @@
 """Main text of pages, and near-duplicate vectors, on made-up rows."""
 
 import numpy as np
+import pandas as pd
 
 from spreadwatch.llm import embeddings
 from spreadwatch.llm.main_text import extract_text, main_text
@@ -79,3 +80,9 @@ def test_a_short_vector_does_not_part_pairs_of_longer_ones():
     one, other = (embeddings.buckets(x, *plan[64]) for x in (a, 0.9 * a + 0.19**0.5 * b))
     met = (one[..., :, None] == other[..., None, :]).any(axis=(1, 2, 3))
     assert met.mean() > 0.975
+
+
+def test_linked_vectors_of_a_bucket_are_tied_when_its_first_is_far_from_both():
+    units = [np.array(x, np.float16).tobytes() for x in ([1, 0, 0], [0, 1, 0], [0, 0.96, 0.28])]
+    bucket = pd.DataFrame({"id": [0, 1, 2], "bucket": 5, "i": 0, "j": 0, "unit": units})
+    assert embeddings._tied(0.9)(bucket).to_numpy().tolist() == [[2, 1]]
