@@ -5,7 +5,8 @@ and for an object that repeats a member name. The second case is told apart,
 only for rows that failed, with ``json_object_keys``, which still lists repeated
 names. Spark's JSON functions stop after the first value of a text; ``parse`` and
 ``complete`` therefore read it between brackets with a closing mark after it,
-which is only found if the text is one whole value.
+which is only found in second place if the text is one whole value. The mark is
+the text's own hash, which no text holds by chance.
 
 A numeric member may arrive as a JSON number (exponent allowed) or as a JSON
 string; both are read as ``decimal(28,12)``. ``"NaN"``, ``""``, booleans,
@@ -30,20 +31,24 @@ MAX_SYMBOL_LENGTH = 20
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "STRING")
 
 
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _marked(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit('\n,"end"]'))
+    return F.concat(F.lit("["), text, F.lit('\n,"'), _mark(text), F.lit('"]'))
 
 
 def parse(text: Column) -> Column:
     """The VARIANT of a text that is one whole JSON value, else NULL."""
-    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == F.lit("end"), F.try_variant_get(v, "$[0]", "variant"))
+    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _mark(text), F.try_variant_get(v, "$[0]", "variant"))
     return F.transform(F.array(F.try_parse_json(_marked(text))), whole)[0]
 
 
 def complete(text: Column) -> Column:
     """The text itself if it is one whole JSON value, repeated members included, else NULL."""
     parts = F.from_json(_marked(text), "array<string>", {"allowSingleQuotes": "false"})
-    return F.when((F.size(parts) == F.lit(2)) & (F.get(parts, F.lit(1)) == F.lit("end")), text)
+    return F.when((F.size(parts) == F.lit(2)) & (F.get(parts, F.lit(1)) == _mark(text)), text)
 
 
 def with_parsed(df: DataFrame, text_col: str, out: str = "_v") -> DataFrame:

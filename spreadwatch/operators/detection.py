@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.symbols import CANDLE_EXCHANGE, TICKER_EXCHANGE
@@ -44,19 +44,32 @@ def trailing(df: DataFrame, ts_col: str, as_of: dt.datetime, span: dt.timedelta)
     return df.filter(F.col(ts_col) >= ntz(as_of - span))
 
 
-def widest_per_key(candidates: DataFrame) -> DataFrame:
-    """One candidate per logical key: greatest spread, then lowest candle price."""
+def widest_per_key(candidates: DataFrame, also: dict[str, Column] | None = None) -> DataFrame:
+    """One candidate per logical key: greatest spread, then lowest candle price.
+
+    Candidates without a spread are never chosen. ``also`` names further aggregates over
+    all candidates of a key.
+    """
     keyed = candidates.withColumn("exchange_a", F.lit(TICKER_EXCHANGE)).withColumn(
         "exchange_b", F.lit(CANDLE_EXCHANGE)
     )
     exact = F.try_divide(F.col("spread_abs").cast("double"), F.least("price_a", "price_b").cast("double"))
-    order = F.struct(-F.col("spread_pct"), -exact, F.col("price_b"), F.col("price_a"))
+    order = F.when(F.col("spread_pct").isNotNull(), F.struct(-F.col("spread_pct"), -exact, F.col("price_b"), F.col("price_a")))
     chosen = F.min_by(F.struct("price_a", "price_b", "spread_pct", "spread_abs", "ts_diff_seconds"), order)
-    return keyed.groupBy(*OPPORTUNITY_KEY).agg(chosen.alias("_c")).select(
-        *OPPORTUNITY_KEY, *[F.col(f"_c.{c}").alias(c) for c in ("price_a", "price_b", "spread_pct", "spread_abs", "ts_diff_seconds")]
+    more = [value.alias(name) for name, value in (also or {}).items()]
+    return keyed.groupBy(*OPPORTUNITY_KEY).agg(chosen.alias("_c"), *more).select(
+        *OPPORTUNITY_KEY,
+        *[F.col(f"_c.{c}").alias(c) for c in ("price_a", "price_b", "spread_pct", "spread_abs", "ts_diff_seconds")],
+        *(also or {}),
     )
 
 
+def not_yet_stored(best: DataFrame, existing: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Opportunities whose key is absent from ``existing``, detected at ``as_of``."""
+    fresh = best.join(existing.select(*OPPORTUNITY_KEY), on=OPPORTUNITY_KEY, how="left_anti")
+    return fresh.withColumn("detected_at", ntz(as_of)).select(*OPPORTUNITY_COLUMNS)
+
+
 def detect_arbitrage(
     prices: DataFrame,
     existing: DataFrame,
@@ -70,9 +83,7 @@ def detect_arbitrage(
     ``lookback=None`` pairs the whole history (a backfill).
     """
     window = prices if lookback is None else trailing(prices, "event_ts", as_of, lookback)
-    best = widest_per_key(spread_candidates(window, pct, tolerance_s))
-    fresh = best.join(existing.select(*OPPORTUNITY_KEY), on=OPPORTUNITY_KEY, how="left_anti")
-    return fresh.withColumn("detected_at", ntz(as_of)).select(*OPPORTUNITY_COLUMNS)
+    return not_yet_stored(widest_per_key(spread_candidates(window, pct, tolerance_s)), existing, as_of)
 
 
 def with_opportunity_id(opps: DataFrame) -> DataFrame:

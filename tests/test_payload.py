@@ -19,6 +19,8 @@ TEXTS = [
     ('{"a": 1}, {"b": 2}', False, False),
     ('{"a": 1}]', False, False),
     ("[1, 2]]", False, False),
+    ('{"a": 1},"end"', False, False),
+    ('{"a": 1},"end"] {}', False, False),
     ("{'a': 1}", False, False),
     ('{"a": ', False, False),
     ("", False, False),
