@@ -102,19 +102,20 @@ def _by_feed(feeds: tuple[Feed, ...], build) -> Column:
     return expr
 
 
-def map_feeds(raw: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
+def map_feeds(raw: DataFrame, feeds: tuple[Feed, ...] = FEEDS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every raw row of the feeds' sources with its price columns and a
     reject reason (NULL when the row maps to a valid price row), in one scan
     of the raw table and one parse of each payload.
 
     Output: id, source, symbol, exchange, event_ts, open_price, high_price,
-    low_price, close_price, volume, fetched_at, reason, close_valid.
+    low_price, close_price, volume, fetched_at, reason, close_valid, and the
+    raw columns named in ``carry``.
     ``close_valid`` is looser than a NULL reason: the row is an object with
     a usable symbol, close and (for candles) time, whatever its other
     fields hold.
     """
     sources = [f.source for f in feeds]
-    rows = raw.filter(F.col("source").isin(*sources)).select("id", "source", "fetched_at", "payload")
+    rows = raw.filter(F.col("source").isin(*sources)).select("id", "source", "fetched_at", "payload", *carry)
     strings = tuple(dict.fromkeys(f.symbol for f in feeds))
     numbers = tuple(dict.fromkeys(n for f in feeds for n in f.number_members))
     integers = tuple(dict.fromkeys(f.time for f in feeds if f.time))
@@ -134,6 +135,7 @@ def map_feeds(raw: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
         "fetched_at",
         reason.alias("reason"),
         F.coalesce(_by_feed(feeds, _close_valid), F.lit(False)).alias("close_valid"),
+        *carry,
     )
 
 
@@ -142,12 +144,12 @@ def map_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     return map_feeds(raw, (feed,))
 
 
-def mapped_rows(raw: DataFrame) -> DataFrame:
+def mapped_rows(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Ticker and candle mappings of the raw rows, valid and rejected alike."""
-    return map_feeds(raw, FEEDS)
+    return map_feeds(raw, FEEDS, carry)
 
 
-def price_rows(mapped: DataFrame) -> DataFrame:
+def price_rows(mapped: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Valid mapped rows as price rows, repeats kept (one per raw id)."""
     return mapped.filter(F.col("reason").isNull()).select(
         F.col("id").alias("source_row_id"),
@@ -156,6 +158,7 @@ def price_rows(mapped: DataFrame) -> DataFrame:
         "event_ts",
         *PRICE_VALUES,
         "fetched_at",
+        *carry,
     )
 
 

@@ -11,7 +11,6 @@ from ..functions.timecols import ntz
 from ..operators import detection, flatten, matching
 from ..session import pin_utc
 from ..sources.tables import latest, read_table
-from .reports import combine_single_rows
 
 CANDIDATE_COLUMNS = [
     "symbol",
@@ -78,19 +77,21 @@ def flatten_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One status row for a flatten run: seen, valid, rejected, keys, inserted."""
     raw = _raw(spark, tables_dir)
     prices = read_table(spark, tables_dir, "prices")
-    mapped = flatten.mapped_rows(raw)
-    seen = mapped.agg(
-        F.count(F.lit(1)).alias("seen"),
-        F.count_if(F.col("reason").isNull()).alias("valid"),
+    valid = F.col("reason").isNull()
+    # Rejected rows share one key of nulls, so a single pass over raw counts rows and keys.
+    observed = flatten.mapped_rows(raw).select(*[F.when(valid, F.col(c)).alias(c) for c in flatten.PRICE_KEY], valid.alias("valid"))
+    stored = prices.select(*flatten.PRICE_KEY, F.lit(None).cast("boolean").alias("valid"))
+    keys = observed.union(stored).groupBy(*flatten.PRICE_KEY).agg(
+        F.count("valid").alias("seen"), F.count_if("valid").alias("valid"), F.count_if(F.col("valid").isNull()).alias("stored")
     )
-    keys = flatten.price_rows(mapped).select(*flatten.PRICE_KEY).distinct()
-    stored = prices.select(*flatten.PRICE_KEY).distinct().withColumn("_stored", F.lit(True))
-    key_counts = keys.join(stored, on=flatten.PRICE_KEY, how="left").agg(
-        F.count(F.lit(1)).alias("keys"),
-        F.count_if(F.col("_stored").isNull()).alias("inserted"),
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    return keys.agg(
+        total("seen").alias("seen"),
+        total("valid").alias("valid"),
+        total(F.col("seen") - F.col("valid")).alias("rejected"),
+        F.count_if(F.col("valid") > 0).alias("keys"),
+        F.count_if((F.col("valid") > 0) & (F.col("stored") == 0)).alias("inserted"),
     )
-    both = combine_single_rows([seen, key_counts], ["seen", "valid", "keys", "inserted"])
-    return both.select("seen", "valid", (F.col("seen") - F.col("valid")).alias("rejected"), "keys", "inserted")
 
 
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:

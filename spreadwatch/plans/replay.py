@@ -32,8 +32,8 @@ def replay_flatten_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame
     raw = read_table(spark, tables_dir, "market_ticks_raw")
     prices = read_table(spark, tables_dir, "prices")
     minute = truncate(F.col("ingested_at"), "minute")
-    rows = flatten.price_rows(flatten.mapped_rows(raw))
-    with_batch = rows.join(raw.select(F.col("id").alias("source_row_id"), minute.alias("batch_minute")), "source_row_id")
+    carry = ("ingested_at",)
+    with_batch = flatten.price_rows(flatten.mapped_rows(raw, carry), carry).withColumn("batch_minute", minute)
     order = F.struct(
         F.col("batch_minute").isNull(), "batch_minute", "fetched_at", "source_row_id", *flatten.PRICE_VALUES
     )
