@@ -10,10 +10,12 @@ and only by the logarithm of the increments. A merge broken off midway is simply
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..functions.timecols import day_of, ntz
 from ..operators import flatten
@@ -48,23 +50,38 @@ def segments(spark: SparkSession, root: str, fanout: int = FANOUT) -> list[str]:
         at += fanout ** largest[0]
 
 
-def read_segments(spark: SparkSession, root: str, ddl: str, fanout: int = FANOUT) -> DataFrame:
+def read_segments(spark: SparkSession, root: str, ddl: str | StructType, fanout: int = FANOUT) -> DataFrame:
     """All rows appended so far."""
     folders = segments(spark, root, fanout)
     return spark.read.schema(ddl).parquet(*folders) if folders else spark.createDataFrame([], ddl)
 
 
-def merge_segments(spark: SparkSession, root: str, ddl: str, increments: int, order: str, fanout: int = FANOUT) -> None:
-    """Merge what the first ``increments`` increments have completed, in ranges of the column ``order``."""
+def append_increment(rows: DataFrame, root: str, number: int) -> None:
+    write_batch(rows, _sink(root, 0), number)
+
+
+def merge_segments(
+    spark: SparkSession,
+    root: str,
+    ddl: str | StructType,
+    increments: int,
+    combine: Callable[[DataFrame], DataFrame],
+    fanout: int = FANOUT,
+) -> None:
+    """Merge what the first ``increments`` increments have completed. ``combine`` gives the rows of a segment
+    from those of its parts: all of them in a better order, or fewer where later rows supersede earlier ones."""
     level = 1
     while increments % fanout**level == 0:
         number = increments // fanout**level - 1
         parts = [_path(root, level - 1, number * fanout + k) for k in range(fanout)]
-        rows = spark.read.schema(ddl).parquet(*parts)
-        write_batch(rows.repartitionByRange(order).sortWithinPartitions(order), _sink(root, level), number)
+        write_batch(combine(spark.read.schema(ddl).parquet(*parts)), _sink(root, level), number)
         level += 1
 
 
+def _by_time(prices: DataFrame) -> DataFrame:
+    return prices.repartitionByRange("event_ts").sortWithinPartitions("event_ts")
+
+
 def merged_prices(
     changes: DataFrame, stored: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, fanout: int = FANOUT
 ) -> StreamingQuery:
@@ -78,7 +95,7 @@ def merged_prices(
             first, last = found.agg(F.min("event_ts"), F.max("event_ts")).first()
             known = stored.unionByName(read_segments(spark, root, PRICES_DDL, fanout))
             known = known.filter(F.col("event_ts").between(ntz(first), ntz(last)))
-            write_batch(conform(insertable(found, known, as_of), "prices", as_of)[0], _sink(root, 0), batch_id)
+            append_increment(conform(insertable(found, known, as_of), "prices", as_of)[0], root, batch_id)
         finally:
             found.unpersist()
 
@@ -86,7 +103,7 @@ def merged_prices(
         # An increment without new prices is written too, so that numbers have no gaps.
         if not exists(spark, f"{_path(root, 0, batch_id)}/_SUCCESS"):
             append(batch, batch_id, batch_time())
-        merge_segments(spark, root, PRICES_DDL, batch_id + 1, "event_ts", fanout)
+        merge_segments(spark, root, PRICES_DDL, batch_id + 1, _by_time, fanout)
 
     return start(changes.writeStream.foreachBatch(run), checkpoint, trigger)
 

@@ -1,15 +1,18 @@
 """Running aggregates kept in the streaming state store.
 
 Each aggregate runs in update mode: a micro-batch emits only the groups it
-changed, and the emitted rows land in the batch's own folder of the sink.
-Because every aggregate here is a monotone merge (first by id, newest by
-time, a growing count, a maximum), the current state is the same merge over
-all emitted rows, which ``current_*`` computes. State and progress live in
-the checkpoint, so a restart neither loses nor double-counts rows.
+changed, as an increment of the sink. Because every aggregate here is a
+monotone merge (first by id, newest by time, a growing count, a maximum), the
+current state is the same merge over all emitted rows, which ``current_*``
+computes. The stream merges earlier increments in the same way as it goes, so
+superseded updates drop out and reading stays cheap. State and progress live
+in the checkpoint, so a restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +22,8 @@ from ..functions.symbols import base_symbol
 from ..functions.timecols import epoch_micros, truncate
 from ..operators import flatten
 from ..operators.latest import side_by_side
-from .sinks import read_batches, start, write_batch
+from .segments import append_increment, merge_segments, read_segments
+from .sinks import start
 
 FIRST_CANDLE_DDL = (
     "product_id string, candle_start timestamp_ntz, first struct<close_price: decimal(28,12), "
@@ -33,10 +37,16 @@ HOURLY_DDL = "hour_bucket timestamp_ntz, source string, records_ingested bigint"
 MINUTES_DDL = "base_symbol string, minute timestamp_ntz, rows bigint, max_spread_pct decimal(10,6)"
 
 
-def run_updates(aggregate: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into ``sink``."""
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, sink, bid))
-    return start(writer, checkpoint, trigger)
+def run_updates(
+    aggregate: DataFrame, merge: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Run a streaming aggregate in update mode into ``sink``; ``merge`` is the ``merge_*`` function of the aggregate."""
+
+    def run(updates: DataFrame, batch_id: int) -> None:
+        append_increment(updates, sink, batch_id)
+        merge_segments(aggregate.sparkSession, sink, aggregate.schema, batch_id + 1, merge)
+
+    return start(aggregate.writeStream.outputMode("update").foreachBatch(run), checkpoint, trigger)
 
 
 def stream_table(spark: SparkSession, path: str, ddl: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,10 +65,12 @@ def first_candles(changes: DataFrame) -> DataFrame:
     )
 
 
+def merge_first_candles(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("product_id", "candle_start").agg(F.min_by("first", "first.source_row_id").alias("first"))
+
+
 def current_first_candles(spark: SparkSession, sink: str) -> DataFrame:
-    updates = read_batches(spark, sink, FIRST_CANDLE_DDL)
-    merged = updates.groupBy("product_id", "candle_start").agg(F.min_by("first", "first.source_row_id").alias("f"))
-    return merged.select("product_id", "candle_start", "f.close_price", "f.volume", "f.fetched_at", "f.source_row_id")
+    return merge_first_candles(read_segments(spark, sink, FIRST_CANDLE_DDL)).select("product_id", "candle_start", "first.*")
 
 
 def latest_prices(prices: DataFrame) -> DataFrame:
@@ -77,10 +89,15 @@ def latest_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def merge_latest_prices(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("base_symbol", "exchange").agg(
+        F.min_by("newest", "order_key").alias("newest"), F.min("order_key").alias("order_key")
+    )
+
+
 def current_latest_prices(spark: SparkSession, sink: str) -> DataFrame:
-    updates = read_batches(spark, sink, LATEST_DDL)
-    merged = updates.groupBy("base_symbol", "exchange").agg(F.min_by("newest", "order_key").alias("n"))
-    return merged.select("base_symbol", "exchange", "n.close_price", "n.event_ts")
+    merged = merge_latest_prices(read_segments(spark, sink, LATEST_DDL))
+    return merged.select("base_symbol", "exchange", "newest.close_price", "newest.event_ts")
 
 
 def current_live_spread(spark: SparkSession, sink: str) -> DataFrame:
@@ -102,11 +119,14 @@ def hourly_ingest_counts(changes: DataFrame) -> DataFrame:
     )
 
 
-def current_hourly_ingest_counts(spark: SparkSession, sink: str) -> DataFrame:
-    updates = read_batches(spark, sink, HOURLY_DDL)
+def merge_hourly_ingest_counts(updates: DataFrame) -> DataFrame:
     return updates.groupBy("hour_bucket", "source").agg(F.max("records_ingested").alias("records_ingested"))
 
 
+def current_hourly_ingest_counts(spark: SparkSession, sink: str) -> DataFrame:
+    return merge_hourly_ingest_counts(read_segments(spark, sink, HOURLY_DDL))
+
+
 def opportunity_minutes(opps: DataFrame) -> DataFrame:
     """Running count and widest spread of opportunities per base asset and
     detection minute."""
@@ -116,9 +136,11 @@ def opportunity_minutes(opps: DataFrame) -> DataFrame:
     )
 
 
-def current_opportunity_minutes(spark: SparkSession, sink: str) -> DataFrame:
-    updates = read_batches(spark, sink, MINUTES_DDL)
+def merge_opportunity_minutes(updates: DataFrame) -> DataFrame:
     return updates.groupBy("base_symbol", "minute").agg(
         F.max("rows").alias("rows"), F.max("max_spread_pct").alias("max_spread_pct")
     )
 
+
+def current_opportunity_minutes(spark: SparkSession, sink: str) -> DataFrame:
+    return merge_opportunity_minutes(read_segments(spark, sink, MINUTES_DDL))

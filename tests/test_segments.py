@@ -3,8 +3,8 @@
 import pytest
 
 from spreadwatch.operators import flatten
-from spreadwatch.streaming import segments, sinks
 from spreadwatch.schemas import PRICES_DDL
+from spreadwatch.streaming import segments, stateful
 from spreadwatch.streaming.incremental import raw_changes
 
 from .builders import prices, raw
@@ -17,9 +17,9 @@ def _ids(spark, root):
 def test_every_increment_is_read_once_from_few_folders(spark, scratch_dir):
     assert _ids(spark, scratch_dir) == []
     for n in range(1, 20):
-        sinks.write_batch(spark.range(2 * n - 2, 2 * n), segments._sink(scratch_dir, 0), n - 1)
+        segments.append_increment(spark.range(2 * n - 2, 2 * n), scratch_dir, n - 1)
         assert _ids(spark, scratch_dir) == list(range(2 * n))
-        segments.merge_segments(spark, scratch_dir, "id long", n, "id", 3)
+        segments.merge_segments(spark, scratch_dir, "id long", n, lambda rows: rows.coalesce(1), 3)
         assert _ids(spark, scratch_dir) == list(range(2 * n))
         digits = [n // 3**level % 3 for level in range(3)]
         assert len(segments.segments(spark, scratch_dir, 3)) == sum(digits)
@@ -53,3 +53,14 @@ def test_prices_survive_a_merge_that_breaks_off(spark, scratch_dir, monkeypatch)
     assert sorted(r.event_ts.minute for r in found.select(*flatten.PRICE_KEY).collect()) == [1, 2, 3]
     assert len(segments.segments(spark, root, 2)) == 1
     assert [tuple(r)[1:] for r in segments.price_counts(stored, found).collect()] == [("binance", 4, 3, 4)]
+
+
+def test_superseded_updates_drop_out(spark, scratch_dir):
+    source, sink, checkpoint = (f"{scratch_dir}/{name}" for name in ("prices", "newest", "checkpoint"))
+    for minute in range(10):
+        prices(spark, [("AUSDT", "binance", f"2024-01-02 03:{minute:02}:00", minute)]).coalesce(1).write.mode("append").parquet(source)
+        newest = stateful.latest_prices(stateful.stream_table(spark, source, PRICES_DDL))
+        stateful.run_updates(newest, stateful.merge_latest_prices, sink, checkpoint).awaitTermination()
+    updates = segments.read_segments(spark, sink, stateful.LATEST_DDL)
+    assert [r.newest.event_ts.minute for r in updates.collect()] == [9]
+    assert [r.event_ts.minute for r in stateful.current_latest_prices(spark, sink).collect()] == [9]

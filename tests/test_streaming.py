@@ -83,7 +83,7 @@ def test_first_candle_survives_later_copies_and_restarts(spark, scratch_dir):
     t = 1700000000
 
     def run():
-        _run(stateful.run_updates(stateful.first_candles(incremental.raw_changes(spark, src, 1)), sink, ck))
+        _run(stateful.run_updates(stateful.first_candles(incremental.raw_changes(spark, src, 1)), stateful.merge_first_candles, sink, ck))
 
     _raw_batch(spark, src, [_candle(5, "2024-01-01 00:00:07", t, 10), _candle(4, "2024-01-01 00:00:07", t, 11)])
     run()
@@ -100,7 +100,7 @@ def test_latest_price_ignores_late_older_rows(spark, scratch_dir):
         spark.createDataFrame([(symbol, "binance", t, None, None, None, close, None, t, 1, t)], PRICES_DDL).write.mode(
             "append"
         ).parquet(src)
-        _run(stateful.run_updates(stateful.latest_prices(stateful.stream_table(spark, src, PRICES_DDL, 1)), sink, ck))
+        _run(stateful.run_updates(stateful.latest_prices(stateful.stream_table(spark, src, PRICES_DDL, 1)), stateful.merge_latest_prices, sink, ck))
 
     from decimal import Decimal
 
@@ -115,7 +115,7 @@ def test_hourly_counts_do_not_double_count_across_restarts(spark, scratch_dir):
     src, sink, ck = (f"{scratch_dir}/{n}" for n in ("raw", "sink", "ck"))
 
     def run():
-        _run(stateful.run_updates(stateful.hourly_ingest_counts(incremental.raw_changes(spark, src)), sink, ck))
+        _run(stateful.run_updates(stateful.hourly_ingest_counts(incremental.raw_changes(spark, src)), stateful.merge_hourly_ingest_counts, sink, ck))
 
     _raw_batch(spark, src, [_ticker(1, "2024-01-01 00:00:05", 1), _ticker(2, "2024-01-01 01:00:05", 1)])
     run()
