@@ -11,10 +11,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Files moved into place at the same time.
+PLACED_AT_ONCE = 32
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -60,8 +64,8 @@ def write_text_file_per_group(
     observed = {r[group_col]: r["records"] for r in counted.collect()}
     lines.repartition(group_col).write.partitionBy(group_col).text(staging)
     fs, _, jvm = _fs(spark, staging)
-    written = []
-    for group, records in sorted(observed.items()):
+
+    def place(group) -> tuple[str, int] | None:
         folder = jvm.org.apache.hadoop.fs.Path(f"{staging}/{group_col}={group}")
         parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
         name = relative_name(group)
@@ -70,10 +74,14 @@ def write_text_file_per_group(
             raise RuntimeError(f"expected one part file for {name}, found {len(parts)}")
         if fs.exists(target):
             # An earlier attempt of the same batch already placed this file.
-            continue
+            return None
         fs.mkdirs(target.getParent())
         if not fs.rename(parts[0], target):
             raise RuntimeError(f"could not place landing file {name}")
-        written.append((name, int(records)))
+        return name, int(observed[group])
+
+    # Only names pass through here, many at a time: each takes a few calls to the file system.
+    with ThreadPoolExecutor(PLACED_AT_ONCE) as threads:
+        written = [file for file in threads.map(place, sorted(observed)) if file]
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return spark.createDataFrame(written, "file_name string, records bigint")
