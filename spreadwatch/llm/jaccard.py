@@ -3,7 +3,8 @@
 Candidates come from PartEnum signatures: the feature domain is cut into groups
 of partitions, and each way to leave one partition out of a group gives a
 signature of what the set holds in the others. Two similar sets differ in few
-features, which leaves some of these untouched. Exact comparison decides.
+features, which leaves some of these untouched. Sketches then part sets that only
+have a template in common, and exact comparison decides.
 """
 
 from __future__ import annotations
@@ -26,9 +27,13 @@ GROUPS, PARTS = 16, 3
 #: common features common, so signatures need not grow with the documents.
 SAMPLED = 64
 #: Signatures that two sets must share to be compared. Two sets of 80 % similarity
-#: share about 20, rarely fewer than this. They are counted with the first set of each
-#: signature's list, so where many documents share a template some links can be missed.
-SHARED = 4
+#: share about 20. Up to ``PAIRED`` sets with a signature are counted with each other; more
+#: sets, which are near copies or share a template, are counted with the first of them.
+#: Similar sets inside a template also share what it does not hold, in short lists.
+SHARED, PAIRED = 3, 16
+#: Features in a sketch, the smallest of a set. Of two sets of 80 % similarity, sketches have
+#: 100 or more in common, with a standard deviation of 5; this similarity of sketches is 77.
+SKETCH, SKETCH_PERCENT = 128, 43
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -75,7 +80,7 @@ def signatures(features: np.ndarray, similarity: float) -> np.ndarray:
 
 def _describe(n: int, similarity: float):
     fields = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key_a", pa.int64()), ("key_b", pa.int64())]
-    schema = pa.schema([*fields, ("signatures", pa.list_(pa.int64()))])
+    schema = pa.schema([*fields, ("signatures", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
     def describe(batches):
         for batch in chunks(batches):
@@ -83,7 +88,8 @@ def _describe(n: int, similarity: float):
             for text in batch["text"].to_pylist():
                 features = shingles(text, n)
                 keys = [int(mix(features ^ np.uint64(s)).sum(dtype=np.uint64).astype(np.int64)) for s in (1, 2)]
-                rows.append((len(features), *keys, signatures(features, similarity).view(np.int64) if len(features) else []))
+                found = signatures(features, similarity).view(np.int64) if len(features) else []
+                rows.append((len(features), *keys, found, features[:SKETCH].astype("<u4").tobytes()))
             columns = [batch["doc_id"], *(pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[1:]))]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
@@ -91,19 +97,26 @@ def _describe(n: int, similarity: float):
 
 
 def _candidate_groups(sets: DataFrame) -> DataFrame:
-    """Groups of sets that may be similar, as ``id`` and ``component``: each set is
-    tied to the first set in each signature's list if they share enough of them."""
+    """Groups of sets that may be similar, as ``id`` and ``component``: ties of sets with
+    enough signatures in common, parted where sketches have too little in common."""
     lists = sets.select("id", F.explode("signatures").alias("signature"))
-    first = lists.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last").drop("last")
-    ties = lists.join(first, "signature").filter("hub < id").groupBy("id", "hub").count().filter(F.col("count") >= SHARED)
-    return connected_components(ties.select(F.col("id").alias("a"), F.col("hub").alias("b")))
-
-
-def _similar(percent: int):
+    sizes = lists.groupBy("signature").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    shared = cut_lineage(lists.join(sizes, "signature"))
+    with_first = shared.filter((F.col("n") > PAIRED) & (F.col("hub") < F.col("id"))).select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    short = shared.filter(F.col("n") <= PAIRED).groupBy("signature").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    pairs = short.select(F.posexplode("ids").alias("k", "a"), "ids").select("a", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("b"))
+    ties = with_first.union(pairs.filter("a < b")).groupBy("a", "b").count().filter(F.col("count") >= SHARED)
+    groups = connected_components(ties.select("a", "b"))
+    sketches = sets.select("id", F.col("sketch").alias("features")).join(with_blocks(groups, "component", "id"), "id")
+    alike = block_pairs(sketches, "id").groupBy("component", "i", "j")
+    return connected_components(alike.applyInPandas(_similar(SKETCH_PERCENT, np.uint32), "a long, b long"))
+
+
+def _similar(percent: int, feature: type = np.uint64):
     def similar(pdf: pd.DataFrame) -> pd.DataFrame:
         """Ties each document to the smallest one it is linked with in these blocks."""
         pdf = pdf.sort_values("id")
-        sets = [np.frombuffer(b, np.uint64) for b in pdf["features"]]
+        sets = [np.frombuffer(b, feature) for b in pdf["features"]]
         sizes, ids = np.array([len(s) for s in sets]), pdf["id"].to_numpy()
         _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         row, shared = np.repeat(np.arange(len(sets)), sizes), count > 1
@@ -139,13 +152,15 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     """
     described = cut_lineage(
         documents.select("doc_id", "text").mapInArrow(
-            _describe(n, percent / 100), "doc_id long, n_shingles long, key_a long, key_b long, signatures array<long>"
+            _describe(n, percent / 100), "doc_id long, n_shingles long, key_a long, key_b long, signatures array<long>, sketch binary"
         )
     )
     filled = described.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     # The smallest id stands for all documents of one set.
     sets = cut_lineage(
-        filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("id"), F.first("signatures").alias("signatures"))
+        filled.groupBy("key_a", "key_b").agg(
+            F.min("doc_id").alias("id"), F.first("signatures").alias("signatures"), F.first("sketch").alias("sketch")
+        )
     )
     groups = _candidate_groups(sets)
 

@@ -121,6 +121,23 @@ def test_small_similar_sets_always_share_enough_signatures():
             assert len(np.intersect1d(a, b)) >= jaccard.SHARED
 
 
+def test_similar_texts_are_found_among_many_that_share_a_template(spark):
+    """Half of every text is one template; 700 made-up pairs are similar, all other texts are not."""
+    r = random.Random(8)
+    words = lambda n: [f"w{r.randrange(10**6)}" for _ in range(n)]
+    template, texts = words(150), []
+    for k in range(1300):
+        own = words(150)
+        texts.append(template + own)
+        if k >= 600:
+            # Six changes, five words or more apart, leave a similarity of 0.81.
+            changed = [w if i % 25 != 12 else "changed" for i, w in enumerate(own)]
+            texts.append(template + changed)
+    df = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in jaccard.near_duplicates(df).collect()}
+    assert found == {k: k if k < 600 else k - k % 2 for k in range(2000)}
+
+
 def test_repeated_passages(documents):
     seen, found = set(), _by_id(repeats.without_repeats(documents))
     for k, text in enumerate(_texts()):
