@@ -40,10 +40,10 @@ LABELLED = """
 2 0    7 0     25 0     1 0      1
 2 0    20 0    1 0      25 0     1
 2 0    900 0   10 30    80 10    1
-2 0    6 100   80 0     5 100    0
-2 0    4 100   6 100    7 100    0
-2 0    25 96   90 0     30 90    0
-2 0    12 92   30 90    3 100    0
+2 0    6 100   80 0     5 100    1
+2 0    4 100   6 100    7 100    1
+2 0    25 96   90 0     30 90    1
+2 0    12 92   30 90    3 100    1
 2 1    40 5    90 0     35 0     0
 2 1    150 0   40 0     20 0     0
 2 1    4 0     35 0     60 0     0
@@ -94,6 +94,14 @@ LABELLED = """
 1 0    2 0     0 0      30 0     1
 1 0    8 0     4 100    18 0     1
 1 0    1 0     20 0     15 0     1
+1 0    6 0     0 0      0 0      1
+1 0    2 0     0 0      0 0      1
+1 0    3 0     0 0      5 0      1
+1 0    5 0     3 0      0 0      1
+1 0    4 0     0 0      9 0      1
+1 0    9 0     4 0      0 0      1
+1 0    5 100   50 0     60 0     1
+1 0    9 100   80 0     45 0     1
 1 0    4 0     70 0     2 100    0
 1 0    5 40    90 0     0 0      0
 1 0    7 0     60 0     0 0      0
@@ -130,6 +138,13 @@ NAMES = frozenset(
     "disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup "
     "promo promotion related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words beside these in such a name. Inside an article a name counts only if it has no other word.
+NEUTRAL = frozenset(
+    "area bar block bottom box button buttons container count footer form frame group header inline inner item items left "
+    "links list message module outer panel post right row section slot thread title top unit wrap wrapper".split()
+)
+#: Elements of an article whose names say what they are about, not what they are for.
+CONTENT = frozenset("h1 h2 h3 h4 h5 h6 table thead tbody tfoot blockquote pre figure p ul ol dl".split())
 
 #: A marked element is a wrapper around the article, not what surrounds it, if it holds more
 #: than this share of the page's unlinked words and starts before that many others. Comments
@@ -138,7 +153,7 @@ MOST, PREFACE = 0.75, 20
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|annotation-xml|annotation)\b{_ATTRIBUTES}(?<=/)>|<({HIDDEN})\b{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
     rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES}(?:>|\Z)|[^>]*(?:>|\Z))|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -147,8 +162,15 @@ _CONCEALED = re.compile(r"""\shidden(?=[\s>=/])|aria-hidden\s*=\s*["']?true|disp
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _named(attributes: str) -> bool:
-    return "=" in attributes and any(part.lower() in NAMES for value in _NAMED.findall(attributes) for part in _PART.findall(value))
+def _named(name: str, attributes: str, article: bool) -> bool:
+    """Whether an element is named like what surrounds an article."""
+    if "=" not in attributes or (article and name in CONTENT):
+        return False
+    for token in " ".join(_NAMED.findall(attributes)).replace('"', " ").replace("'", " ").split():
+        parts = {part.lower() for part in _PART.findall(token)}
+        if parts & NAMES and (not article or parts <= NAMES | NEUTRAL):
+            return True
+    return False
 
 
 def _framed(found: list[tuple], marks: list[tuple]) -> list[bool]:
@@ -218,7 +240,7 @@ def blocks(html: str) -> list[tuple]:
             surrounds = (name in FRAMES and name != "form") or (name == "header" and not article)
             if name not in ("html", "body"):
                 surrounds = surrounds or bool(_CONCEALED.search(tag[4]))
-                if surrounds or name == "form" or _named(tag[4]):
+                if surrounds or name == "form" or _named(name, tag[4], article and name not in ARTICLES):
                     marks.append((mark, not surrounds, len(found)))
                     mark = len(marks) - 1
             stack.append((name, article, mark))

@@ -39,6 +39,30 @@ def test_captions_and_formulas_stay():
     assert main_text(page) == f"{LONG.strip()}\n\nSo E=2 holds.\n\nA plain caption.\n\n{LONG.strip()}"
 
 
+def test_names_and_links_inside_an_article_keep_its_text():
+    text = LONG.strip()
+    parts = {
+        "<h2 id='related-work'>Related work</h2>": "Related work",
+        f"<section id=related-work><p>{LONG}</section>": text,
+        "<table class='share-price'><tr><td>Price<td>3</table>": "Price\n\n3",
+        "<blockquote class=comment>So it was said.</blockquote>": "So it was said.",
+        "<p><a href=/x>A paragraph that is one link.</a>": "A paragraph that is one link.",
+        "<ul><li><a href=/1>First source</a><li><a href=/2>Second source</a></ul>": "First source\n\nSecond source",
+        "<p>Before <svg/> and <svg width='1'/> after.": "Before and after.",
+        "<div class='related-posts social_share'><p>Read this too.</div>": None,
+        "<div id=commentList><p>First!</div>": None,
+    }
+    for part, kept in parts.items():
+        page = f"<nav><a href=/>Home</a></nav><article><p>{LONG}{part}<p>{LONG}</article>"
+        assert main_text(page) == "\n\n".join([text, *([kept] if kept else []), text]), part
+
+
+def test_short_pages_keep_their_text():
+    assert main_text("<p>Short text here.</p>") == "Short text here."
+    assert main_text("<html><body><h1>A title</h1><p>Only a few words follow it.</body></html>") == "A title\n\nOnly a few words follow it."
+    assert main_text("plain text") == "plain text"
+
+
 def test_vector_classes_match_all_pairs(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(40, 20))
