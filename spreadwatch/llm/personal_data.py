@@ -33,7 +33,6 @@ IDENTIFIER = r"(?<![A-Za-z0-9/_-])[A-Za-z0-9][A-Za-z0-9/_-]*[0-9]{3}[A-Za-z0-9/_
 #: A cue stands before personal data at least this often, of all the times it occurs,
 #: and before this many different values.
 CONFIDENCE, SUPPORT = 0.5, 5
-ROUNDS = 2
 
 SPAN = "struct<kind:string,start:int,end:int,value:string,cue:string>"
 
@@ -86,7 +85,7 @@ def discover(documents: DataFrame, spotted: DataFrame) -> DataFrame:
     """Identifiers of unknown form: ``key`` and the array ``found`` of their spans.
 
     Each round scores every cue by the share of its occurrences that stand before a value
-    held to be personal, then accepts the values after good cues.
+    held to be personal, then accepts the values after good cues, until none is new.
     """
     words = documents.select(F.explode(F.split(F.lower("text"), f"[{SPACE}]+")).alias("cue"))
     seen = (
@@ -97,7 +96,7 @@ def discover(documents: DataFrame, spotted: DataFrame) -> DataFrame:
     used = cut_lineage(
         words.filter("cue <> ''").groupBy("cue").agg(F.count("*").alias("used")).join(edges.select("cue").distinct(), "cue", "left_semi")
     )
-    for _ in range(ROUNDS):
+    while True:
         good = (
             edges.filter("personal")
             .groupBy("cue")
@@ -109,8 +108,10 @@ def discover(documents: DataFrame, spotted: DataFrame) -> DataFrame:
         accepted = edges.join(good, "cue", "left_semi").select("value").distinct().withColumn("accepted", F.lit(True))
         edges = cut_lineage(
             edges.join(accepted, "value", "left")
-            .select("cue", "value", "n", (F.col("personal") | F.coalesce("accepted", F.lit(False))).alias("personal"))
+            .select("cue", "value", "n", F.coalesce("accepted", "personal").alias("personal"), (~F.col("personal") & F.col("accepted")).alias("new"))
         )
+        if edges.filter("new").isEmpty():
+            break
     values = edges.filter("personal").select("value").distinct()
     return (
         seen.filter("NOT personal").join(values, "value", "left_semi").groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("found"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, work_dir
+from ..sources.files import qualified
 from ..sources.tables import table_path
 from .tokens import chunks, encoder, tokenizer_path
 
@@ -152,8 +153,10 @@ def write_sequences(documents: DataFrame, folder: str, tokenizer: str, length: i
     A null or empty text has the end id alone; an empty table makes no file. Every
     attempt at a task writes a file of its own and the manifest names those of
     the attempts that succeeded, so lost executors leave no half-written file
-    to readers. ``folder`` must be one that all executors reach.
+    to readers. ``folder`` must be one that all executors reach; without a scheme it
+    lies in the session's default file system.
     """
+    folder = qualified(documents.sparkSession, folder)
 
     def write(batches):
         from pyspark import TaskContext
@@ -194,11 +197,9 @@ def read_documents(manifest: DataFrame) -> DataFrame:
 
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = manifest.withColumn("before", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
-    return (
-        files.select("file", "before")
-        .repartition("file")
-        .mapInArrow(read, "doc_id long, start long, token_ids binary")
-    )
+    # A stated number, or adaptive execution would give all names, being few, to one task.
+    spread = files.select("file", "before").repartition(max(1, manifest.count()), "file")
+    return spread.mapInArrow(read, "doc_id long, start long, token_ids binary")
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:

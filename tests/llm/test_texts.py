@@ -197,6 +197,16 @@ def test_personal_data_and_its_context(spark):
     ]
 
 
+def test_a_chain_of_contexts_is_followed_to_its_end(spark):
+    # Made-up personal data: each context shares its first five values with the one before.
+    kinds = [[f"u{i}@mail.example" for i in range(5)], *([f"{k}{k}100{i}" for i in range(5)] for k in "ABC")]
+    chain = zip(["passport", "account", "ticket"], kinds, kinds[1:])
+    texts = [f"her {cue} {value} was" for cue, first, second in chain for value in first + second]
+    df = spark.createDataFrame(list(enumerate([*texts, "room DD1001 is"])), "doc_id long, text string")
+    clean = [r.text for r in personal_data.redact(df).orderBy("doc_id").collect()]
+    assert [t.split()[2] for t in clean[:-1]] == ["[EMAIL]"] * 5 + ["[ID]"] * 25 and clean[-1] == "room DD1001 is"
+
+
 def test_empty_tables(spark, scratch_dir):
     empty = spark.createDataFrame([], COLUMNS)
     assert packing.pack(packing.token_pieces(empty, tokenizer_path())).count() == 0
