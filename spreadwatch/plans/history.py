@@ -1,14 +1,14 @@
-"""Analyses over the whole price history: candles, persistence of gaps, forming candles."""
+"""Analyses over the whole price history: candles, a common minute grid, and what gaps owe to timing."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.spread import SPREAD_LIMIT_PCT, reaches, spread_pct
-from ..functions.symbols import CANDLE_EXCHANGE
-from ..functions.timecols import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, micros_between, truncate
-from ..operators.matching import DEFAULT_PCT, DEFAULT_TOLERANCE_S, match_quotes, match_sides
+from ..functions.spread import SPREAD_LIMIT_PCT, reaches, spread_double, spread_pct
+from ..functions.symbols import CANDLE_EXCHANGE, TICKER_EXCHANGE
+from ..functions.timecols import MICROS_PER_MINUTE, MICROS_PER_SECOND, epoch_micros, from_epoch_micros, micros_between, truncate
+from ..operators.matching import DEFAULT_PCT, DEFAULT_TOLERANCE_S, match_quotes, match_sides, with_base_symbol
 from ..session import cut_lineage, pin_utc
 from ..sources.tables import read_table
 
@@ -120,3 +120,77 @@ def opportunity_persistence(
         F.when(F.col("next.width") < SPREAD_LIMIT_PCT, F.col("next.width")).cast("decimal(10,6)").alias("next_spread_pct"),
         F.col("next.open").alias("still_open"),
     )
+
+
+def minute_prices(spark: SparkSession, tables_dir: str, hold_s: int = 600) -> DataFrame:
+    """Both exchanges' prices of every asset at every whole minute, each held for up to ``hold_s`` seconds.
+
+    A price is written to the minutes until the next one of its hour takes over. Only the last price of
+    an hour runs on into minutes that a later one may hold, and there the newest wins.
+    """
+    prices = with_base_symbol(_prices(spark, tables_dir)).filter(F.col("base_symbol").isNotNull())
+    at = epoch_micros(F.col("event_ts"))
+    newest = F.min(F.struct((-at).alias("before"), "symbol", "close_price")).alias("n")
+    key = ["base_symbol", "exchange"]
+    first = F.ceil(at / MICROS_PER_MINUTE)
+    held = prices.groupBy(*key, first.alias("minute")).agg(newest)
+    hour = Window.partitionBy(*key, F.floor(F.col("minute") / 60)).orderBy("minute")
+    last = F.floor((hold_s * MICROS_PER_SECOND - F.col("n.before")) / MICROS_PER_MINUTE)
+    held = held.withColumn("last", F.least(last, F.lead("minute").over(hour) - 1)).filter("last >= minute")
+    grid = held.select(*key, "n", F.explode(F.sequence("minute", "last")).alias("minute"))
+    current = grid.groupBy("base_symbol", "minute").agg(
+        *[F.min(F.when(F.col("exchange") == e, F.col("n"))).alias(e) for e in (TICKER_EXCHANGE, CANDLE_EXCHANGE)]
+    )
+    a, b = F.col(f"{TICKER_EXCHANGE}.close_price"), F.col(f"{CANDLE_EXCHANGE}.close_price")
+    micros = F.col("minute") * MICROS_PER_MINUTE
+    age = lambda e: F.floor((micros + F.col(f"{e}.before")) / MICROS_PER_SECOND).cast("bigint")
+    return current.select(
+        "base_symbol",
+        from_epoch_micros(micros).alias("minute"),
+        a.alias("binance_price"),
+        b.alias("coinbase_price"),
+        age(TICKER_EXCHANGE).alias("binance_age"),
+        age(CANDLE_EXCHANGE).alias("coinbase_age"),
+        spread_pct(a, b).alias("spread_pct"),
+    )
+
+
+def exact_medians(values: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """The lower median of ``value`` (0 or more) per group, without bringing a group together.
+
+    Counts of narrow ranges of values tell which range holds the median, and only the
+    distinct values of that range are put in order.
+    """
+    counts = values.groupBy(*groups, value).agg(F.count("*").alias("n"))
+    counts = counts.withColumn("range", F.when(F.col(value) > 0, F.floor(F.log(value) * 1000)).otherwise(F.lit(-(1 << 40))))
+    ranges = counts.groupBy(*groups, "range").agg(F.sum("n").alias("held"))
+    group = Window.partitionBy(*groups)
+    ranges = ranges.withColumns({
+        "up_to": F.sum("held").over(group.orderBy("range")), "rank": F.ceil(F.sum("held").over(group) / 2)
+    }).filter(F.col("rank").between(F.col("up_to") - F.col("held") + 1, F.col("up_to")))
+    within = Window.partitionBy(*groups).orderBy(value)
+    place = F.col("up_to") - F.col("held") + F.sum("n").over(within)
+    return (
+        counts.join(ranges, [*groups, "range"])
+        .withColumn("place", place)
+        .filter("place >= rank")
+        .groupBy(*groups)
+        .agg(F.min(value).alias(value))
+    )
+
+
+def pairing_offsets(spark: SparkSession, tables_dir: str, pct: float = DEFAULT_PCT, minutes: int = 5) -> DataFrame:
+    """Gaps between tickers and candles paired up to ``minutes`` earlier or later, per pair of symbols and offset."""
+    prices = with_base_symbol(_prices(spark, tables_dir)).filter("close_price > 0")
+    minute = F.floor(epoch_micros(F.col("event_ts")) / MICROS_PER_MINUTE)
+    side = lambda exchange, s: prices.filter(F.col("exchange") == exchange).select(
+        "base_symbol", F.col("symbol").alias(f"symbol_{s}"), F.col("close_price").alias(f"price_{s}"), minute.alias("minute")
+    )
+    offsets = F.explode(F.sequence(F.lit(-minutes), F.lit(minutes))).alias("offset_minutes")
+    tickers = side(TICKER_EXCHANGE, "a").select("*", offsets).withColumn("minute", F.col("minute") + F.col("offset_minutes"))
+    pairs = tickers.join(side(CANDLE_EXCHANGE, "b"), ["base_symbol", "minute"])
+    a, b = F.col("price_a"), F.col("price_b")
+    groups = ["symbol_a", "symbol_b", "offset_minutes"]
+    found = cut_lineage(pairs.select(*groups, reaches(a, b, pct).alias("gap"), spread_double(a, b).alias("median_gap_pct")))
+    counts = found.groupBy(*groups).agg(F.count("*").alias("pairs"), F.count_if("gap").alias("gaps"))
+    return counts.join(exact_medians(found, groups, "median_gap_pct"), groups)

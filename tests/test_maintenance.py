@@ -1,14 +1,14 @@
 """Repaired, compacted and rebuilt tables, and traced opportunities, against plain Python."""
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 
 from spreadwatch.operators import flatten
 from spreadwatch.operators.detection import OPPORTUNITY_KEY
-from spreadwatch.plans import audits, core, maintenance
+from spreadwatch.plans import audits, core, ingest, maintenance
 from spreadwatch.schemas import OPPORTUNITIES_DDL, RAW_DDL
 from spreadwatch.sources.tables import read_by_day, read_table
 
@@ -131,3 +131,20 @@ def test_traced_opportunities(spark, scale):
             expected.add((o.id, side, len(found), raw_id, symbol, files.get(raw_id)))
     got = audits.trace_opportunities(spark, d).collect()
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_observation_losses(spark, scale):
+    d = tables(scale)
+    stages = [
+        flatten.unify_prices(ingest.capture_envelopes(spark, d).withColumnRenamed("response_id", "id")),
+        flatten.unify_prices(ingest.load_landing_to_raw(spark, d).withColumnRenamed("line_no", "id")),
+        core.unify_prices(spark, d),
+        read_table(spark, d, "prices").filter("exchange IN ('binance', 'coinbase')"),
+    ]
+    keys = [{tuple(r) for r in stage.select(*flatten.PRICE_KEY).collect()} for stage in stages]
+    expected = Counter(
+        (k[2].replace(minute=0, second=0, microsecond=0), k[1], *(k in held for held in keys)) for k in set().union(*keys)
+    )
+    got = audits.observation_losses(spark, d).collect()
+    assert {tuple(r)[:-1]: r["keys"] for r in got} == expected and len(got) == len(expected)
