@@ -204,11 +204,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ``sequence_id`` and ``offset``, gapless from 0 in each sequence.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length`` from 1 to ``capacity``; its
-    other columns stay. Equal lengths are dealt out by a hash of the key; repeated
-    rows get places of their own. An empty table gives an empty one. The driver sees
-    one count per length, whatever the size of the corpus.
+    other columns stay. Equal lengths are dealt out in random order, so copies of a
+    document end up far apart; repeated rows get places of their own. An empty table gives
+    an empty one. The driver sees one count per length, whatever the size of the corpus.
     """
-    pieces = stored(pieces.withColumn("_order", F.xxhash64("doc_id", "piece")))
+    # The given columns travel as one, so their names can't clash with those used here.
+    given = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    shuffled = F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()).alias("_order")
+    pieces = stored(pieces.select(F.struct(*given).alias("row"), "length", shuffled))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = _places(plan_sequences(counts, capacity))
 
@@ -226,11 +229,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
     ranked = running_total(pieces, "length", "_order", F.lit(1), "_rank", sum(counts.values()))
-    return (
-        ranked.withColumn("_place", place("length", "_rank"))
-        .withColumns({"sequence_id": F.col("_place.sequence_id"), "offset": F.col("_place.offset")})
-        .drop("_place", "_rank", "_order")
-    )
+    placed = ranked.select("row", place("length", "_rank").alias("at"))
+    return placed.select(*[F.col("row")[c].alias(c) for c in given], "at.sequence_id", "at.offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -38,10 +38,12 @@ def assign_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
     shard once there is one more). All rows and their other columns stay; an
     empty table gives an empty one. Slots follow a hash of the key, so each shard is shuffled.
     """
-    placed = cut_lineage(
-        df.withColumns({"shard": jump_shard(key, shards), "grown_shard": jump_shard(key, shards + 1), "_order": F.xxhash64(key)})
-    )
-    return running_total(placed, "shard", "_order", F.lit(1).cast("long"), "slot", placed.count()).drop("_order")
+    added = {"shard": jump_shard(key, shards), "grown_shard": jump_shard(key, shards + 1), "_order": F.xxhash64(key)}
+    # The given columns travel as one, so their names can't clash with those used here.
+    placed = cut_lineage(df.select(F.struct(*df.columns).alias("row"), *[c.alias(name) for name, c in added.items()]))
+    numbered = running_total(placed, "shard", "_order", F.lit(1).cast("long"), "slot", placed.count())
+    kept = [F.col("row")[c].alias(c) for c in df.columns if c not in ("shard", "slot", "grown_shard")]
+    return numbered.select(*kept, "shard", "grown_shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:

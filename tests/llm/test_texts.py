@@ -1,11 +1,14 @@
 """Operators on documents against plain Python, on small made-up rows with odd ones."""
 
+import math
 import random
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spreadwatch.llm import jaccard, mixing, packing, personal_data, quality, repeats, sequence_files, sharding
 from spreadwatch.llm.tokens import tokenizer_path
@@ -171,6 +174,78 @@ def test_adding_a_shard_only_moves_rows_into_it(spark):
         assert slots == list(range(len(slots))) and 330 < len(slots) < 530
 
 
+def test_given_columns_stay_whatever_their_names(spark):
+    columns = "doc_id long, piece int, length long, _order long, _rank long, _value long, _place string, row string"
+    rows = [(k % 40, 0, 5, k, -k, k + 1, "p", "r") for k in range(80)]
+    df = spark.createDataFrame(rows, columns)
+    for found in (sharding.assign_shards(df, "doc_id", 5), packing.pack(df, 10)):
+        assert sorted(tuple(r) for r in found.select(*df.columns).collect()) == sorted(rows)
+
+
+def test_copies_of_a_document_are_packed_apart(spark):
+    pieces = spark.createDataFrame([(k % 500, 0, 5) for k in range(1000)], "doc_id long, piece int, length long")
+    sequences = defaultdict(list)
+    for r in packing.pack(pieces, 10).collect():
+        sequences[r.sequence_id].append(r.doc_id)
+    assert len(sequences) == 500 and sum(a == b for a, b in sequences.values()) < 10
+
+
+def _jump(key_hashes, shards):
+    """The shard of a key by adding one shard after another."""
+    place = 0
+    while True:
+        target = math.floor((place + 1) / key_hashes(place))
+        if target >= shards:
+            return place
+        place = target
+
+
+def test_shards_follow_jump_hashing(spark):
+    df = spark.range(300).withColumnRenamed("id", "key")
+    draws = df.select("key", F.transform(F.sequence(F.lit(0), F.lit(12)), lambda b: (F.shiftrightunsigned(F.xxhash64("key", b.cast("long")), 11) + 1) / F.lit(float(1 << 53))).alias("u"))
+    uniform = {r.key: r.u for r in draws.collect()}
+    for r in sharding.assign_shards(df, "key", 12).collect():
+        assert (r.shard, r.grown_shard) == tuple(_jump(uniform[r.key].__getitem__, n) for n in (12, 13))
+
+
+FORMS = {  # by kind: pattern and the check that a match must pass
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(d := re.sub(r"\D", "", m)) <= 19 and _luhn(d)),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub(r"\D", "", m)) <= 15),
+}
+
+
+def _luhn(digits):
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def test_known_forms_match_plain_patterns(spark):
+    # Made-up fragments of addresses and numbers, joined at random.
+    r, parts = random.Random(6), ["a.b", "@", "x-y.org", ".", " ", "10.0.0.1", "256", "4111 1111 1111 1111", "4111-1111", "+1 (415) 555-0133", "+", "é", "7", "😀"]
+    texts = ["".join(r.choices(parts, k=r.randint(0, 12))) for _ in range(1500)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for row in df.select("text", personal_data.known_forms(F.col("text")).alias("spans")).collect():
+        expected = [
+            (kind, m.start(), m.end()) for kind, (form, passes) in FORMS.items() for m in re.finditer(form, row.text) if passes(m[0])
+        ]
+        assert [(s.kind, s.start, s.end) for s in row.spans] == expected, row.text
+
+
+def test_every_source_gives_near_its_target(spark):
+    r = random.Random(9)
+    rows = [(k, "w " * r.randint(0, 60), r.choice(["a", "a", "a", "b", "c", "d", None])) for k in range(3000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(path := f"{tempfile.mkdtemp()}/documents.parquet")
+    taken, found = Counter(), mixing.source_mix(spark, path.rsplit("/", 1)[0]).collect()
+    for row in found:
+        assert row.size == len(rows[row.doc_id][1].split()) and row.taken in (0, row.size, 2 * row.size)
+        taken[rows[row.doc_id][2]] += row.taken
+    targets = {rows[row.doc_id][2]: row.target for row in found}
+    assert all(abs(taken[s] - target) <= 60 for s, target in targets.items())
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in found))
+
+
 def test_targets_share_what_capped_sources_cannot_give(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 1000), (None, 10)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes, [3, 1, 2], 1.5, 2).collect()}
