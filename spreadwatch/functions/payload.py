@@ -51,6 +51,37 @@ def complete(text: Column) -> Column:
     return F.when((F.size(parts) == F.lit(2)) & (F.get(parts, F.lit(1)) == _mark(text)), text)
 
 
+def member_types(text: Column) -> Column:
+    """Distinct ``path`` and ``json_type`` of a payload (``$``) and, if it is an object, of its members
+    (``$.name``). A text that is not one whole JSON value has only ``$`` of type ``invalid``.
+
+    JSON functions return strings without their quotes. So every string, names too, first gets an ``s``
+    in front, which no other value starts with. A map keeps names that an object repeats.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    entry = lambda path, kind: F.struct(path.alias("path"), kind.alias("json_type"))
+    tagged = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', '"s$1')
+    parts = F.from_json(F.concat(F.lit("["), tagged, F.lit('\n,"'), _mark(text), F.lit('"]')), "array<string>", strict)
+
+    def kind(value: Column) -> Column:
+        first = F.left(value, F.lit(1))
+        named = {"{": "object", "[": "array", "s": "string", "t": "boolean", "f": "boolean"}
+        known = F.when(value.isNull(), "null")
+        for letter, name in named.items():
+            known = known.when(first == letter, name)
+        return known.otherwise("number")
+
+    def types(parts: Column) -> Column:
+        whole = F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _mark(text)), F.lit(False))
+        value = F.get(parts, F.lit(0))
+        members = F.map_entries(F.from_json(F.when(value.startswith("{"), value), "map<string,string>", strict))
+        named = F.transform(members, lambda m: entry(F.concat(F.lit("$."), F.substr(m["key"], F.lit(2))), kind(m["value"])))
+        itself = F.array(entry(F.lit("$"), F.when(whole, kind(value)).otherwise("invalid")))
+        return F.when(whole & named.isNotNull(), F.concat(itself, F.array_distinct(named))).otherwise(itself)
+
+    return F.transform(F.array(parts), types)[0]
+
+
 def with_parsed(df: DataFrame, text_col: str, out: str = "_v") -> DataFrame:
     """Add the parsed VARIANT of ``text_col`` as column ``out``, parsed once."""
     return df.select("*", F.explode(F.array(parse(F.col(text_col)))).alias(out))

@@ -71,6 +71,16 @@ def raw_symbol_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def payload_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of the raw payloads and their JSON types per day and source, with the number of
+    payloads and the lowest id that has them. A changed exchange reply shows as a new row."""
+    raw = _read(spark, tables_dir, "market_ticks_raw")
+    found = raw.select(day_of(F.col("fetched_at")).alias("day"), "source", "id", F.inline(P.member_types(F.col("payload"))))
+    return found.groupBy("day", "source", "path", "json_type").agg(
+        F.count(F.lit(1)).alias("payloads"), F.min("id").alias("example_id")
+    )
+
+
 def distinct_symbols_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct symbols per day and source (HyperLogLog++)."""
     raw = _read(spark, tables_dir, "market_ticks_raw").select("source", "fetched_at", "payload")

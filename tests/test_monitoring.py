@@ -3,8 +3,12 @@
 import math
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from spreadwatch.functions.payload import member_types
 from spreadwatch.plans import monitoring
 
+from .builders import raw
 from .conftest import tables
 
 
@@ -71,3 +75,56 @@ def test_distinct_symbols_within_five_percent(spark):
     for k, syms in exact.items():
         assert got[k].rows == rows[k]
         assert abs(got[k].symbols - len(syms)) <= 0.05 * len(syms)
+
+
+def _profile(rows):
+    """Payload profile of (id, source, day, payload) rows by Python's JSON reader."""
+    import json
+
+    class Members(list):
+        pass
+
+    def refuse(_):
+        raise ValueError
+
+    kinds = {Members: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    kind = lambda value: kinds.get(type(value), "number")
+    ids = defaultdict(list)
+    for i, source, day, payload in rows:
+        try:
+            value = json.loads(payload, object_pairs_hook=Members, parse_constant=refuse)
+            found = {("$", kind(value))}
+            if isinstance(value, Members):
+                found |= {(f"$.{name}", kind(member)) for name, member in value}
+        except ValueError:
+            found = {("$", "invalid")}
+        for path, name in found:
+            ids[(day, source, path, name)].append(i)
+    return {(*key, len(found), min(found)) for key, found in ids.items()}
+
+
+def test_payload_profile_matches_brute_force(spark):
+    for scale in ("sf0.01", "odd"):
+        rows = spark.read.parquet(f"{tables(scale)}/market_ticks_raw.parquet").collect()
+        got = [tuple(r) for r in monitoring.payload_profile(spark, tables(scale)).collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == _profile([(r.id, r.source, r.fetched_at.date(), r.payload) for r in rows])
+
+
+def test_payload_profile_of_unusual_texts(spark, scratch_dir):
+    # Made-up payloads: repeated, escaped and blank names, strings that look like other values, broken texts.
+    payloads = [
+        '{"a": 1, "a": "1", "a": 2, "A": null, " a ": true, "": false}',
+        r'{"a": "{", "q\"uote": "s", "back\\": [1, "]"], "n": {"x": 1, "x": 2}, "e": ""}',
+        '{"deep": [{"a": ":"}], "n": -1.5e3, "t": "true", "nothing": "null"}',
+        " [1, 2] ", '"text"', '""', "null", " 12", "true", "{}", "\n{}\n", '"' + r"\n" * 50_000 + '"',
+        "", " ", "{} {}", "1, 2", "NaN", '{"a": NaN}', "{'a': 1}", '{"a": 1,}', '{"a"}', '"open', "[1", "1]", "], [", "01", "nul", '{"a": 1} x', "\\",
+    ]
+    raw(spark, [(i, "binance", "2024-01-02 03:00:00", p) for i, p in enumerate(payloads)]).write.parquet(f"{scratch_dir}/market_ticks_raw.parquet")
+    for n, payload in enumerate(payloads):
+        expected = _profile([(n, "binance", None, payload)])
+        rows = spark.read.parquet(f"{scratch_dir}/market_ticks_raw.parquet").filter(f"id = {n}")
+        found = rows.select(F.inline(member_types(F.col("payload")))).collect()
+        assert {tuple(r) for r in found} == {row[2:4] for row in expected}, payload[:80]
+    got = {tuple(r)[1:] for r in monitoring.payload_profile(spark, scratch_dir).collect()}
+    assert got == {row[1:] for row in _profile([(i, "binance", None, p) for i, p in enumerate(payloads)])}
