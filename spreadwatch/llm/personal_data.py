@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from ..sources.tables import table_path
+from .folds import before, bind, blocks
 
 SPACE = r"\x20\x09-\x0D"
 
@@ -34,6 +35,9 @@ IDENTIFIER = r"(?<![A-Za-z0-9/_-])[A-Za-z0-9][A-Za-z0-9/_-]*[0-9]{3}[A-Za-z0-9/_
 #: and before this many different values.
 CONFIDENCE, SUPPORT = 0.5, 5
 
+#: Beyond the end of any text.
+FAR = 2**31 - 1
+
 SPAN = "struct<kind:string,start:int,end:int,value:string,cue:string>"
 
 
@@ -43,16 +47,18 @@ def occurrences(text: Column, kind: str, pattern: str) -> Column:
     # The pieces between the matches and the matches themselves add up to the text.
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
+    def span(pair: Column, at: Column) -> Column:
+        start = at + F.length(pair["gap"])
         cue = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(64)), rf"([^{SPACE}]+)[{SPACE}]*$", 1))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"), cue.alias("cue"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        end = start + F.length(pair["value"])
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"), cue.alias("cue"))
+
+    def spans(matched: Column) -> Column:
+        lengths = F.transform(matched, lambda p: F.length(p["gap"]) + F.length(p["value"]))
+        return F.zip_with(matched, before(lengths, lambda x, y: x + y, 0), span)
 
     none = F.from_json(F.lit("[]"), f"array<{SPAN}>")
-    matched = F.filter(pairs, lambda p: p["value"].isNotNull())
-    found = F.aggregate(matched, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    found = bind(F.filter(pairs, lambda p: p["value"].isNotNull()), spans)
     needed = F.contains(text, F.lit(NEEDED[kind])) if kind in NEEDED else text.rlike("[0-9]{3}" if kind == "id" else "[0-9]")
     return F.when(needed, found).otherwise(none)
 
@@ -70,14 +76,28 @@ def known_forms(text: Column) -> Column:
     return F.concat(*[F.filter(occurrences(text, kind, form), checks[kind]) for kind, form in FORMS.items()])
 
 
+def apart(others: Column, known: Column) -> Column:
+    """The spans of ``others`` that overlap none of ``known``, by start."""
+    place = lambda is_known: lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(is_known).alias("known"), s.alias("span"))
+
+    def free(spans: Column) -> Column:
+        # Known spans that start earlier must have ended, and the next must start later.
+        ended = before(F.transform(spans, lambda s: F.when(s["known"], s["end"]).otherwise(0)), F.greatest, 0)
+        starts = F.transform(F.reverse(spans), lambda s: F.when(s["known"], s["start"]).otherwise(FAR))
+        near = F.arrays_zip(spans.alias("s"), ended.alias("ended"), F.reverse(before(starts, F.least, FAR)).alias("next"))
+        kept = F.filter(near, lambda n: ~n["s"]["known"] & (n["ended"] <= n["s"]["start"]) & (n["next"] >= n["s"]["end"]))
+        return F.transform(kept, lambda n: n["s"]["span"])
+
+    return bind(F.sort_array(F.concat(F.transform(known, place(True)), F.transform(others, place(False)))), free)
+
+
 def spot(documents: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, a ``key`` for its id and text, the spans of ``known``
     forms, and ``others`` that look like identifiers and overlap none of these."""
     text = F.coalesce("text", F.lit(""))
-    free = lambda known: lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     return cut_lineage(
         documents.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), known_forms(text).alias("known"), occurrences(text, "id", IDENTIFIER).alias("others"))
-        .withColumn("others", F.filter("others", free(F.col("known"))))
+        .withColumn("others", apart(F.col("others"), F.col("known")))
     )
 
 
@@ -140,15 +160,21 @@ def redact(documents: DataFrame) -> DataFrame:
         .dropDuplicates(["key"])
     )
 
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("row.text"), state["at"] + 1, span["start"] - state["at"])
-        added = F.concat(state["parts"], F.array(before, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
-        new = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(new, added).otherwise(state["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col("row.text"), state["at"] + 1, F.length("row.text")))
-    clean = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.aggregate("spans", start, cut, rest))
+    text = F.col("row.text")
+
+    def cut(places: Column) -> Column:
+        """The text before each of these places, followed by the kind found there."""
+        first = places[0]["at"]
+        part = F.substring(text, first + 1, F.element_at(places, -1)["start"] - first)
+        piece = lambda part: lambda p: F.concat(F.substring(part, p["at"] - first + 1, p["start"] - p["at"]), F.lit("["), F.upper(p["kind"]), F.lit("]"))
+        return bind(part, lambda part: F.array_join(F.transform(places, piece(part)), ""))
+
+    # A span that starts before an earlier one ends belongs to that one.
+    ended = before(F.transform("spans", lambda s: s["end"]), F.greatest, 0)
+    places = F.zip_with("spans", ended, lambda s, at: F.struct(at.alias("at"), s["start"].alias("start"), s["kind"].alias("kind")))
+    parts = bind(F.filter(places, lambda p: p["start"] >= p["at"]), lambda places: F.transform(blocks(places), cut))
+    rest = F.substring(text, F.array_max(F.transform("spans", lambda s: s["end"])) + 1, F.length(text))
+    clean = F.when(F.col("spans").isNull(), text).otherwise(F.concat(F.array_join(parts, ""), rest))
     rows = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*documents.columns).alias("row"))
     return rows.join(spans, "key", "left").select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
 

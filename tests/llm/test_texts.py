@@ -289,3 +289,29 @@ def test_empty_tables(spark, scratch_dir):
         assert operator(empty).count() == 0
     assert sequence_files.read_documents(sequence_files.write_sequences(empty, scratch_dir, tokenizer_path())).count() == 0
     assert sharding.assign_shards(empty, "doc_id", 3).count() == 0
+
+
+def test_spans_apart_from_known_ones_match_all_pairs(spark):
+    random.seed(8)
+
+    def spans(kind, count, longest):
+        starts = [random.randrange(count * 6) for _ in range(count)]
+        return [(kind, start, start + random.randint(1, longest), str(n), "") for n, start in enumerate(starts)]
+
+    sizes = [(0, 0), (0, 3), (3, 0), (1, 1), (40, 40), (127, 128), (300, 700)]
+    rows = [(spans("email", known, 9), spans("id", others, 5)) for known, others in sizes]
+    df = spark.createDataFrame(rows, f"known array<{personal_data.SPAN}>, others array<{personal_data.SPAN}>")
+    for row in df.withColumn("apart", personal_data.apart(F.col("others"), F.col("known"))).collect():
+        free = [o for o in row.others if not any(k.start < o.end and o.start < k.end for k in row.known)]
+        assert sorted(row.apart) == sorted(free)
+
+
+def test_a_long_text_full_of_personal_data(spark):
+    # Made-up addresses, a megabyte of them; characters beyond 16 bits count once.
+    text = " ".join(f"mail: user{i}@example.com 𝒳 card AB{i:05d}" for i in range(25_000))
+    df = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    spans = df.select(F.explode(personal_data.known_forms(F.col("text"))).alias("s")).select("s.*").collect()
+    assert len(spans) == 25_000 and all(text[s.start:s.end] == s.value for s in spans)
+    clean = {r.doc_id: r.text for r in personal_data.redact(df).collect()}
+    assert clean[2] is None and clean[3] == ""
+    assert clean[1].count("mail: [EMAIL] 𝒳 card ") == 25_000 and "@" not in clean[1]
