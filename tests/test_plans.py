@@ -90,3 +90,7 @@ def test_bucketed_band_join_equals_plain_band_join(spark, rows, tolerance):
 )
 def test_hot_keys_are_pre_aggregated_before_the_shuffle(spark, job, partial):
     assert partial in _plan(job(spark, tables("sf0.001")))
+
+
+def test_rows_read_from_payloads_are_not_broadcast(spark):
+    assert "Broadcast" not in _plan(audits.first_write_conflicts(spark, tables("sf0.001")))
