@@ -14,26 +14,42 @@ BLOCK = 256
 PARTS = 1024
 
 
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same ids, without repeats: what an id shares with several
+    smaller ones is passed on to the smallest of these.
+
+    Comparing a large group block by block ties each member to the smallest of every block. Here each
+    keeps one tie, and the blocks' smallest members are tied to each other.
+    """
+    ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    ends = ends.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+    to_least = [F.struct(F.col(end).alias("a"), F.col("least").alias("b")) for end in "ab"]
+    return ends.select(F.inline(F.array(*to_least))).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest id) for every id in ``links`` (a, b).
 
     Each round takes the smallest label among neighbours, then the label's own
     label, so labels travel twice as far each time and the rounds grow with the
     logarithm of the longest path. Every round is materialized. No links give an
-    empty table; repeated links and links of an id to itself do no harm.
+    empty table; repeated links and links of an id to itself do no harm. The joins are
+    merge joins, as broadcasts of many rounds would pile up in the driver's memory.
     """
-    both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
+    links = fewer_links(links)
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = cut_lineage(links.select(F.inline(both_ways)).distinct())
     labels = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("component")))
     while True:
         near = (
-            both.join(labels.select(F.col("id").alias("b"), "component"), "b")
+            both.hint("merge").join(labels.select(F.col("id").alias("b"), "component"), "b")
             .groupBy(F.col("a").alias("id"))
             .agg(F.min("component").alias("near"))
         )
-        moved = labels.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("root"))
+        moved = labels.hint("merge").join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("root"))
         ahead = labels.select(F.col("id").alias("root"), F.col("component").alias("further"))
         moved = cut_lineage(
-            moved.join(ahead, "root").select("id", "old", F.least("root", "further").alias("component"))
+            moved.hint("merge").join(ahead, "root").select("id", "old", F.least("root", "further").alias("component"))
         )
         labels = moved.drop("old")
         if moved.filter("component < old").isEmpty():
@@ -49,7 +65,7 @@ def with_blocks(groups: DataFrame, group: str, key: str) -> DataFrame:
     counts = groups.groupBy(F.col(group).alias("_group"), part.alias("_part")).agg(F.count("*").alias("_n"))
     size = F.sum("_n").over(Window.partitionBy("_group"))
     sizes = counts.select("_group", "_part", F.ceil(size / BLOCK).cast("int").alias("blocks"))
-    return groups.join(sizes, (F.col(group) == F.col("_group")) & (part == F.col("_part"))).drop("_group", "_part")
+    return groups.hint("merge").join(sizes, (F.col(group) == F.col("_group")) & (part == F.col("_part"))).drop("_group", "_part")
 
 
 def block_pairs(members: DataFrame, key: str) -> DataFrame:

@@ -101,13 +101,13 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     enough signatures in common, parted where sketches have too little in common."""
     lists = sets.select("id", F.explode("signatures").alias("signature"))
     sizes = lists.groupBy("signature").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    shared = cut_lineage(lists.join(sizes, "signature"))
+    shared = cut_lineage(lists.hint("merge").join(sizes, "signature"))
     with_first = shared.filter((F.col("n") > PAIRED) & (F.col("hub") < F.col("id"))).select(F.col("hub").alias("a"), F.col("id").alias("b"))
     short = shared.filter(F.col("n") <= PAIRED).groupBy("signature").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     pairs = short.select(F.posexplode("ids").alias("k", "a"), "ids").select("a", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("b"))
     ties = with_first.union(pairs.filter("a < b")).groupBy("a", "b").count().filter(F.col("count") >= SHARED)
     groups = connected_components(ties.select("a", "b"))
-    sketches = sets.select("id", F.col("sketch").alias("features")).join(with_blocks(groups, "component", "id"), "id")
+    sketches = sets.select("id", F.col("sketch").alias("features")).hint("merge").join(with_blocks(groups, "component", "id"), "id")
     alike = block_pairs(sketches, "id").groupBy("component", "i", "j")
     return connected_components(alike.applyInPandas(_similar(SKETCH_PERCENT, np.uint32), "a long, b long"))
 
@@ -173,14 +173,15 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     members = (
         documents.select(F.col("doc_id").alias("id"), "text")
+        .hint("merge")
         .join(with_blocks(groups, "component", "id"), "id")
         .mapInArrow(features, "id long, component long, blocks int, features binary")
     )
     links = block_pairs(members, "id").groupBy("component", "i", "j").applyInPandas(_similar(percent), "a long, b long")
     classes = connected_components(links)
-    of_set = sets.join(classes, "id", "left").select("key_a", "key_b", F.coalesce("component", "id").alias("component_id"))
+    of_set = sets.hint("merge").join(classes, "id", "left").select("key_a", "key_b", F.coalesce("component", "id").alias("component_id"))
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-    return described.join(of_set, ["key_a", "key_b"], "left").select(
+    return described.hint("merge").join(of_set, ["key_a", "key_b"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(alone, "component_id")).alias("component_id")
     )
 
@@ -190,7 +191,7 @@ def keep_one_per_group(documents: DataFrame, n: int = 5, percent: int = 80) -> D
     doc_id stays, with all its columns. Of rows that repeat a doc_id all stay or go;
     rows with a null doc_id stay."""
     gone = near_duplicates(documents, n, percent).filter("doc_id > component_id").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    return documents.hint("merge").join(gone, "doc_id", "left_anti").select(*documents.columns)
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

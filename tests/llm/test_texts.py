@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spreadwatch.llm import jaccard, mixing, packing, personal_data, quality, repeats, sequence_files, sharding
+from spreadwatch.llm import clusters, jaccard, mixing, packing, personal_data, quality, repeats, sequence_files, sharding
 from spreadwatch.llm.tokens import tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -141,6 +141,22 @@ def test_similar_texts_are_found_among_many_that_share_a_template(spark):
     assert found == {k: k if k < 600 else k - k % 2 for k in range(2000)}
 
 
+def test_links_of_a_group_compared_in_blocks_grow_with_its_members(spark):
+    """Every member is tied to the first of each of 20 blocks, and two ids stand apart."""
+    ties = [(member, first) for member in range(20, 1000) for first in range(20)] + [(2000, 2001), (2001, 2001)]
+    links = spark.createDataFrame(ties, "a long, b long")
+    assert clusters.fewer_links(links).count() < 1100
+    found = {r.id: r.component for r in clusters.connected_components(links).collect()}
+    assert found == {k: 0 for k in range(1000)} | {2000: 2000, 2001: 2000}
+
+
+def test_joins_of_near_duplicates_do_not_broadcast(spark):
+    groups = spark.createDataFrame([(k, k % 3) for k in range(9)], "id long, component long")
+    documents = spark.createDataFrame([(k, "a made-up text of some words") for k in range(9)], "doc_id long, text string")
+    for df in (clusters.with_blocks(groups, "component", "id"), jaccard.near_duplicates(documents)):
+        assert "Broadcast" not in df._jdf.queryExecution().toString()
+
+
 def test_repeated_passages(documents):
     seen, found = set(), _by_id(repeats.without_repeats(documents))
     for k, text in enumerate(_texts()):
