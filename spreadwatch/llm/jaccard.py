@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -27,9 +27,8 @@ GROUPS, PARTS = 16, 3
 #: common features common, so signatures need not grow with the documents.
 SAMPLED = 64
 #: Signatures that two sets must share to be compared. Two sets of 80 % similarity
-#: share about 20. Up to ``PAIRED`` sets with a signature are counted with each other; more
-#: sets, which are near copies or share a template, are counted with the first of them.
-#: Similar sets inside a template also share what it does not hold, in short lists.
+#: share about 20. Up to ``PAIRED`` sets with a signature are counted with each other. More
+#: sets are near copies or share a template; the rarest features of their sketches tell which.
 SHARED, PAIRED = 3, 16
 #: Features in a sketch, the smallest of a set. Of two sets of 80 % similarity, sketches have
 #: 100 or more in common, with a standard deviation of 5; this similarity of sketches is 77.
@@ -96,17 +95,52 @@ def _describe(n: int, similarity: float):
     return describe
 
 
+def _shared(lists: DataFrame) -> DataFrame:
+    """The rows of ``lists`` (id, key) whose key several sets have, with ``n``, their number,
+    and ``hub``, the first of them."""
+    sizes = lists.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    return lists.hint("merge").join(sizes, "key")
+
+
+def _counted_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs of sets with ``SHARED`` or more keys in common that up to ``PAIRED`` sets have."""
+    short = shared.filter(F.col("n") <= PAIRED).groupBy("key").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    pairs = short.select(F.posexplode("ids").alias("k", "a"), "ids").select("a", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("b"))
+    return pairs.filter("a < b").groupBy("a", "b").count().filter(F.col("count") >= SHARED).select("a", "b")
+
+
+def _sketch_features(batches):
+    for batch in batches:
+        sketches = [np.frombuffer(sketch, np.uint32) for sketch in batch["sketch"].to_pylist()]
+        sizes = np.array([len(sketch) for sketch in sketches], np.int64)
+        columns = [np.repeat(batch["id"].to_numpy(), sizes), np.repeat(sizes, sizes), np.concatenate([*sketches, np.zeros(0, np.uint32)]).astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "size", "key"])
+
+
+def _sketch_ties(sets: DataFrame) -> DataFrame:
+    """Ties (a, b) that connect any two sets whose sketches are alike, however many share a feature.
+
+    Of two sketches with ``least`` features in common, ``SHARED`` of these are among the features of
+    each that remain without its ``least - SHARED`` most frequent ones. What a template gives to
+    many sets is thus left out, unless it makes up most of them. Sets that still share a feature
+    with more than ``PAIRED`` others are each tied to the first of them.
+    """
+    shared = _shared(sets.select("id", "sketch").mapInArrow(_sketch_features, "id long, size long, key long"))
+    least = F.ceil(F.col("size") * (2 * SKETCH_PERCENT / (100 + SKETCH_PERCENT)))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), F.desc("key")))
+    rare = shared.select("id", "key", place.alias("place"), least.alias("least")).filter(F.col("place") > F.col("least") - SHARED)
+    rare = cut_lineage(_shared(cut_lineage(rare.select("id", "key"))))
+    with_first = rare.filter((F.col("n") > PAIRED) & (F.col("hub") < F.col("id"))).select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    return with_first.distinct().union(_counted_pairs(rare))
+
+
 def _candidate_groups(sets: DataFrame) -> DataFrame:
     """Groups of sets that may be similar, as ``id`` and ``component``: ties of sets with
     enough signatures in common, parted where sketches have too little in common."""
-    lists = sets.select("id", F.explode("signatures").alias("signature"))
-    sizes = lists.groupBy("signature").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    shared = cut_lineage(lists.hint("merge").join(sizes, "signature"))
-    with_first = shared.filter((F.col("n") > PAIRED) & (F.col("hub") < F.col("id"))).select(F.col("hub").alias("a"), F.col("id").alias("b"))
-    short = shared.filter(F.col("n") <= PAIRED).groupBy("signature").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    pairs = short.select(F.posexplode("ids").alias("k", "a"), "ids").select("a", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("b"))
-    ties = with_first.union(pairs.filter("a < b")).groupBy("a", "b").count().filter(F.col("count") >= SHARED)
-    groups = connected_components(ties.select("a", "b"))
+    shared = cut_lineage(_shared(sets.select("id", F.explode("signatures").alias("key"))))
+    crowded = shared.filter(F.col("n") > PAIRED).select("id").distinct()
+    ties = _counted_pairs(shared).union(_sketch_ties(sets.hint("merge").join(crowded, "id")))
+    groups = connected_components(ties)
     sketches = sets.select("id", F.col("sketch").alias("features")).hint("merge").join(with_blocks(groups, "component", "id"), "id")
     alike = block_pairs(sketches, "id").groupBy("component", "i", "j")
     return connected_components(alike.applyInPandas(_similar(SKETCH_PERCENT, np.uint32), "a long, b long"))

@@ -141,6 +141,17 @@ def test_similar_texts_are_found_among_many_that_share_a_template(spark):
     assert found == {k: k if k < 600 else k - k % 2 for k in range(2000)}
 
 
+def test_similar_sets_are_candidates_however_many_share_their_signatures(spark):
+    """Each of 20 signatures that the last two sets share is also held by 20 sets of its own."""
+    random = np.random.default_rng(4)
+    sketch = lambda n: random.integers(1 << 32, size=n, dtype=np.uint32)
+    common = sketch(100)
+    rows = [(k, [k // 20], sketch(128).tobytes()) for k in range(400)]
+    rows += [(k, list(range(20)), np.concatenate([common, sketch(28)]).tobytes()) for k in (400, 401)]
+    sets = spark.createDataFrame(rows, "id long, signatures array<long>, sketch binary")
+    assert {(r.id, r.component) for r in jaccard._candidate_groups(sets).collect()} == {(400, 400), (401, 400)}
+
+
 def test_links_of_a_group_compared_in_blocks_grow_with_its_members(spark):
     """Every member is tied to the first of each of 20 blocks, and two ids stand apart."""
     ties = [(member, first) for member in range(20, 1000) for first in range(20)] + [(2000, 2001), (2001, 2001)]
