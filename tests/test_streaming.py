@@ -38,6 +38,15 @@ def test_ingest_restart_loads_each_file_once(spark, scratch_dir):
     assert sorted((r.file_name.rsplit("_", 1)[-1], r.line_no) for r in rows) == [("000005.jsonl", 1), ("000505.jsonl", 1)]
     assert [r.reason for r in spark.read.parquet(rej).collect()] == ["not_json"]
 
+def test_ingest_batches_load_without_a_shuffle(spark, scratch_dir, monkeypatch):
+    land, raw_path, rej, ck = (f"{scratch_dir}/{n}" for n in ("landing", "raw", "rejects", "ck"))
+    _landing_file(land, "binance_20240101_000005", [_line("BTCUSDT", 1), _line("BTCUSDT", 1)])
+    plans, write = [], ingest.write_batch
+    monkeypatch.setattr(ingest, "write_batch", lambda df, *to: (plans.append(df._jdf.queryExecution().toString()), write(df, *to)))
+    _run(ingest.ingest_stream(spark, land, raw_path, rej, ck))
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    assert sorted(r.line_no for r in spark.read.parquet(raw_path).collect()) == [1, 2]
+
 def _raw_batch(spark, folder, rows):
     # One file per arrival: with one file per trigger, the order of several
     # files would decide which copy of a candle is written first.
