@@ -30,30 +30,22 @@ def fewer_links(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest id) for every id in ``links`` (a, b).
 
-    Each round takes the smallest label among neighbours, then the label's own
-    label, so labels travel twice as far each time and the rounds grow with the
-    logarithm of the longest path. Every round is materialized. No links give an
-    empty table; repeated links and links of an id to itself do no harm. The joins are
-    merge joins, as broadcasts of many rounds would pile up in the driver's memory.
+    Each round ties every id, and all that it is tied to, to the smallest tie of its own smallest
+    tie, so ties reach twice as far each time and the rounds grow with the logarithm of the longest
+    path. The ties are stored once a round and never become more. No links give an empty table;
+    repeated links and links of an id to itself do no harm. The joins are merge joins, as
+    broadcasts of many rounds would pile up in the driver's memory.
     """
-    links = fewer_links(links)
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(links.select(F.inline(both_ways)).distinct())
-    labels = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("component")))
+    # Ties lead from an id ``a`` to a smaller one, or to itself, so that every id has a tie.
+    ties = fewer_links(links).select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), "b"))))
     while True:
-        near = (
-            both.hint("merge").join(labels.select(F.col("id").alias("b"), "component"), "b")
-            .groupBy(F.col("a").alias("id"))
-            .agg(F.min("component").alias("near"))
-        )
-        moved = labels.hint("merge").join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("root"))
-        ahead = labels.select(F.col("id").alias("root"), F.col("component").alias("further"))
-        moved = cut_lineage(
-            moved.hint("merge").join(ahead, "root").select("id", "old", F.least("root", "further").alias("component"))
-        )
-        labels = moved.drop("old")
-        if moved.filter("component < old").isEmpty():
-            return labels
+        ties = ties.filter("a >= b").distinct().withColumn("least", F.min("b").over(Window.partitionBy("a")))
+        above = ties.filter("b = least").select(F.col("a").alias("least"), F.col("b").alias("root"))
+        ties = cut_lineage(ties.hint("merge").join(above, "least"))
+        if not ties.filter("b > root").take(1):
+            return ties.select(F.col("a").alias("id"), F.col("root").alias("component"))
+        moved = [F.struct(F.col(end).alias("a"), F.col("root").alias("b")) for end in "ab"]
+        ties = ties.select(F.inline(F.when(F.col("b") > F.col("least"), F.array(*moved)).otherwise(F.array(moved[0]))))
 
 
 def with_blocks(groups: DataFrame, group: str, key: str) -> DataFrame:

@@ -161,6 +161,20 @@ def test_links_of_a_group_compared_in_blocks_grow_with_its_members(spark):
     assert found == {k: 0 for k in range(1000)} | {2000: 2000, 2001: 2000}
 
 
+def test_components_of_a_long_chain_take_few_stages(spark):
+    """Every stage writes files for each of its tasks, so many short ones fill the disk."""
+    ids = random.Random(3).sample(range(100), 100)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    spark.sparkContext.setJobGroup("chain", "components of a chain")
+    found = {r.id: r.component for r in clusters.connected_components(links).collect()}
+    status = spark.sparkContext.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup("chain") for stage in status.getJobInfo(job).stageIds}
+    ran = [stage for stage in stages if (info := status.getStageInfo(stage)) and info.numCompletedTasks]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == dict.fromkeys(range(100), 0)
+    assert len(ran) <= 80
+
+
 def test_joins_of_near_duplicates_do_not_broadcast(spark):
     groups = spark.createDataFrame([(k, k % 3) for k in range(9)], "id long, component long")
     documents = spark.createDataFrame([(k, "a made-up text of some words") for k in range(9)], "doc_id long, text string")
